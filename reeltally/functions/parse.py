@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optionally a period and digits.
 # Exponents, thousands separators, units and bare periods are not numbers here.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# (``\z`` and not ``$``: Java's ``$`` also matches before a final line break.)
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # A calendar date written exactly yyyy-MM-dd.
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

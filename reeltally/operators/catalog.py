@@ -56,23 +56,30 @@ def with_clean_titles(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("title", clean_text("title")).where(F.col("title").isNotNull())
 
 
-def keep_lowest(df: DataFrame, keys: tuple[str, ...], order: tuple[Column, ...], payload: tuple[str, ...]) -> DataFrame:
+def keep_first(
+    df: DataFrame,
+    keys: tuple[str, ...],
+    order: tuple[Column, ...],
+    payload: tuple[str, ...],
+    descending: bool = False,
+) -> DataFrame:
     """One row per distinct ``keys``: the first by ``order``, carrying ``payload``.
 
-    Written as ``min(struct(order..., payload...))`` per key: a hash-partitioned
-    aggregate with a map-side partial step, so a key that holds a large share
-    of all rows is reduced to one row per task before the shuffle instead of
-    landing whole in one task.
+    Written as ``min(struct(order..., payload...))`` per key (``max`` when
+    ``descending``): a hash-partitioned aggregate with a map-side partial step,
+    so a key that holds a large share of all rows is reduced to one row per
+    task before the shuffle instead of landing whole in one task.
     """
     ordered = [o.alias(f"_order{i}") for i, o in enumerate(order)]
-    best = F.min(F.struct(*ordered, *[F.col(c) for c in payload])).alias("_best")
+    pick = F.max if descending else F.min
+    best = pick(F.struct(*ordered, *[F.col(c) for c in payload])).alias("_best")
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload])
 
 
 def dedupe_catalog(titled: DataFrame, keys: tuple[str, ...] = ("title", "runtime")) -> DataFrame:
     """Keep the lowest-``id`` record per exact ``keys`` (NULL runtime is a group)."""
     payload = tuple(c for c in titled.columns if c not in keys)
-    return keep_lowest(titled, keys, (F.col("id"),), payload)
+    return keep_first(titled, keys, (F.col("id"),), payload)
 
 
 def released_films(deduped: DataFrame) -> DataFrame:

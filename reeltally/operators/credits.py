@@ -22,7 +22,7 @@ from reeltally.functions import (
     split_items,
     strip_quotes,
 )
-from reeltally.operators.catalog import keep_lowest
+from reeltally.operators.catalog import keep_first
 
 # Free-text columns whose double quotes are removed before staging.
 QUOTED_COLUMNS = ("description", "stars")
@@ -66,7 +66,7 @@ def dedupe_credits(prepared: DataFrame, keys: tuple[str, ...] = ("movie", "runti
     for c in DEDUPE_ORDER + tie_breakers:
         order += [F.col(c).isNull(), F.col(c)]
     payload = DEDUPE_ORDER + tuple(c for c in ("stars",) if c in prepared.columns)
-    return keep_lowest(with_director, keys, tuple(order), payload)
+    return keep_first(with_director, keys, tuple(order), payload)
 
 
 def explode_genres(deduped: DataFrame) -> DataFrame:

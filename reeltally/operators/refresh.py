@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.catalog import keep_lowest
+from reeltally.operators.catalog import keep_first
 from reeltally.schemas import CATALOG_COLUMNS
 
 
 def as_versions(catalog: DataFrame) -> DataFrame:
     """Catalog rows as record versions with a NULL ``snapshot_ts``."""
-    return catalog.select(*CATALOG_COLUMNS, F.lit(None).cast("timestamp").alias("snapshot_ts"))
+    return catalog.select(*CATALOG_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("snapshot_ts"))
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
@@ -30,8 +30,8 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     reduced map-side first.
     """
     payload = tuple(c for c in versions.columns if c != "id")
-    newest_first = (F.col("snapshot_ts").isNotNull().cast("int") * -1, -F.unix_micros("snapshot_ts"))
-    return keep_lowest(versions, ("id",), newest_first, payload).select(*versions.columns)
+    newest = (F.col("snapshot_ts").isNotNull(), F.col("snapshot_ts"))
+    return keep_first(versions, ("id",), newest, payload, descending=True).select(*versions.columns)
 
 
 def upsert_versions(current: DataFrame, feed: DataFrame) -> DataFrame:

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.schemas import require_columns
+from reeltally.functions import parse_date
+from reeltally.operators.catalog import numeric_columns
+from reeltally.schemas import CATALOG_COLUMNS, CATALOG_REQUIRED, require_columns
 
 # Field values read as missing: the empty field and the usual spreadsheet and
 # dataframe missing-value spellings, matched exactly.
@@ -106,3 +108,42 @@ def export_single_csv(df: DataFrame, folder: str, file_name: str) -> str:
     if not fs.rename(parts[0], target):
         raise RuntimeError(f"could not rename {parts[0]} to {target}")
     return target.toString()
+
+
+def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A catalog CSV export read by header name and cast to the declared types.
+
+    Numbers follow the catalog's numeric rules, the release date must be
+    ``yyyy-MM-dd``, ``id`` is a 64-bit integer, and every other column
+    (including any extra column) stays text. Empty fields are NULL.
+    """
+    text = read_csv_text(spark, path, required=CATALOG_REQUIRED, missing_tokens=("",))
+    typed = text.withColumns(
+        {**numeric_columns(text), "release_date": parse_date("release_date"), "id": F.col("id").try_cast("bigint")}
+    )
+    known = [c for c in CATALOG_COLUMNS if c in typed.columns]
+    return typed.select(*known, *[c for c in typed.columns if c not in known])
+
+
+def describe_inferred(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Read each CSV with inferred types; per table and column: type and non-NULL count."""
+    parts = []
+    for table, path in paths.items():
+        df = read_csv_inferred(spark, path)
+        counts = df.agg(*[F.count(F.col(f"`{c}`")).alias(f"c{i}") for i, c in enumerate(df.columns)])
+        rows = F.array(
+            *[
+                F.struct(
+                    F.lit(table).alias("table_name"),
+                    F.lit(c).alias("column_name"),
+                    F.lit(df.schema[c].dataType.simpleString()).alias("data_type"),
+                    F.col(f"c{i}").alias("non_null"),
+                )
+                for i, c in enumerate(df.columns)
+            ]
+        )
+        parts.append(counts.select(F.inline(rows)))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionAll(part)
+    return out

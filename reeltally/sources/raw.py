@@ -56,6 +56,6 @@ def load_index(spark: SparkSession, folder: str, name: str = INDEX_TABLE) -> Dat
 
 
 def load_refresh(spark: SparkSession, folder: str, name: str = REFRESH_TABLE) -> DataFrame:
-    """Raw refresh feed: catalog columns as text plus the two timestamps."""
+    """Raw refresh feed: catalog columns as text plus the two zone-less timestamps."""
     df = require_columns(spark.read.parquet(table_path(folder, name)), REFRESH_REQUIRED, name)
-    return _typed(df, {"id": "bigint", "snapshot_ts": "timestamp", "ingested_at": "timestamp"})
+    return _typed(df, {"id": "bigint", "snapshot_ts": "timestamp_ntz", "ingested_at": "timestamp_ntz"})
