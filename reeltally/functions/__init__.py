@@ -13,12 +13,14 @@ from reeltally.functions.parse import (
 from reeltally.functions.text import (
     MISSING_TOKENS,
     blank_to_null,
+    clean_columns,
     clean_name,
     clean_text,
     keep_name_chars,
     lower_key,
     null_tokens,
     repair_encoding,
+    repair_encoding_columns,
     split_items,
     strip_list_syntax,
     strip_quotes,
@@ -30,6 +32,7 @@ __all__ = [
     "CERTIFICATE_CLASSES",
     "MISSING_TOKENS",
     "blank_to_null",
+    "clean_columns",
     "clean_name",
     "clean_text",
     "keep_name_chars",
@@ -43,6 +46,7 @@ __all__ = [
     "parse_runtime",
     "parse_whole",
     "repair_encoding",
+    "repair_encoding_columns",
     "split_items",
     "strip_list_syntax",
     "strip_quotes",

@@ -9,12 +9,10 @@ NULL, so the Python worker does almost no work for them).
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Characters treated as white space when trimming or testing for blank text:
 # the Unicode White_Space property plus the four information separators
@@ -47,11 +45,42 @@ def null_tokens(c: Column | str, tokens: tuple[str, ...] = MISSING_TOKENS) -> Co
     return F.when(~(blank | c.isin(*tokens)), c)
 
 
+# The two UDFs below import what they need inside their bodies and use no
+# module globals, so they are shipped to Python workers by value and run even
+# where this package is not installed. Both are marked nondeterministic only
+# so that Catalyst never copies a call into a pushed-down filter, which would
+# run the Python step twice per row.
+
+
 @F.pandas_udf(StringType())
 def _nfkc(values: pd.Series) -> pd.Series:
-    return values.map(
-        lambda v: unicodedata.normalize("NFKC", v) if isinstance(v, str) else None
-    )
+    import unicodedata
+
+    return values.map(lambda v: unicodedata.normalize("NFKC", v) if isinstance(v, str) else None)
+
+
+_nfkc = _nfkc.asNondeterministic()
+
+_FRAME_WIDTH = 8
+
+
+@F.pandas_udf(StructType([StructField(f"c{i}", StringType()) for i in range(_FRAME_WIDTH)]))
+def _nfkc_frame(frame: pd.DataFrame) -> pd.DataFrame:
+    import unicodedata
+
+    return frame.apply(lambda col: col.map(lambda v: unicodedata.normalize("NFKC", v) if isinstance(v, str) else None))
+
+
+_nfkc_frame = _nfkc_frame.asNondeterministic()
+
+
+def _recode_parts(c: Column) -> tuple[Column, Column, Column]:
+    """``(recoded, valid, needs_normalizing)`` for the Latin-1 re-decoding of ``c``."""
+    latin1_only = ~c.rlike(r"[^\x00-\xFF]")
+    # encode() raises on characters outside Latin-1, so it is guarded.
+    recoded = F.when(latin1_only, F.encode(c, "ISO-8859-1").cast("string"))
+    valid = F.coalesce(F.is_valid_utf8(recoded), F.lit(False))
+    return recoded, valid, valid & recoded.rlike(r"[^\x00-\x7F]")
 
 
 def repair_encoding(c: Column | str) -> Column:
@@ -63,15 +92,46 @@ def repair_encoding(c: Column | str) -> Column:
     ``'Orbit2'``, while ``'Café'`` and ``'東京'`` stay as they are.
     """
     c = _col(c)
-    latin1_only = ~c.rlike(r"[^\x00-\xFF]")
-    # encode() raises on characters outside Latin-1, so it is guarded.
-    recoded = F.when(latin1_only, F.encode(c, "ISO-8859-1").cast("string"))
-    valid = F.coalesce(F.is_valid_utf8(recoded), F.lit(False))
-    needs_normalizing = valid & recoded.rlike(r"[^\x00-\x7F]")
+    recoded, valid, needs_normalizing = _recode_parts(c)
     normalized = _nfkc(F.when(needs_normalizing, recoded))
     return F.when(needs_normalizing, normalized).when(valid, recoded).otherwise(c)
 
 
+def repair_encoding_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+    """:func:`repair_encoding` applied to several columns with one Python step.
+
+    The re-decoding and its checks run in the JVM as separate projections (so
+    each regex runs once per value); only the values that need NFKC travel,
+    all columns together, through a single Arrow-batched UDF call.
+    """
+    out = df
+    for start in range(0, len(columns), _FRAME_WIDTH):
+        out = _repair_group(out, columns[start : start + _FRAME_WIDTH])
+    return out
+
+
+def _repair_group(df: DataFrame, columns: list[str]) -> DataFrame:
+    parts = {c: _recode_parts(F.col(c)) for c in columns}
+    staged = df.withColumns(
+        {
+            **{f"__rec_{i}": parts[c][0] for i, c in enumerate(columns)},
+            **{f"__ok_{i}": parts[c][1] for i, c in enumerate(columns)},
+        }
+    )
+    staged = staged.withColumns(
+        {f"__need_{i}": F.col(f"__ok_{i}") & F.col(f"__rec_{i}").rlike(r"[^\x00-\x7F]") for i in range(len(columns))}
+    )
+    inputs = [F.when(F.col(f"__need_{i}"), F.col(f"__rec_{i}")) for i in range(len(columns))]
+    inputs += [F.lit(None).cast("string")] * (_FRAME_WIDTH - len(columns))
+    staged = staged.withColumn("__nfkc", _nfkc_frame(F.struct(*[x.alias(f"c{i}") for i, x in enumerate(inputs)])))
+    repaired = {
+        c: F.when(F.col(f"__need_{i}"), F.col(f"__nfkc.c{i}")).when(F.col(f"__ok_{i}"), F.col(f"__rec_{i}")).otherwise(F.col(c))
+        for i, c in enumerate(columns)
+    }
+    helpers = [f"__{k}_{i}" for k in ("rec", "ok", "need") for i in range(len(columns))] + ["__nfkc"]
+    return staged.withColumns(repaired).drop(*helpers)
+
+
 def trim_white_space(c: Column | str) -> Column:
     """Remove leading and trailing white space (see ``WHITE_SPACE_CLASS``)."""
     return F.regexp_replace(
@@ -108,6 +168,19 @@ def clean_name(c: Column | str, allowed: str = NAME_CHAR_CLASS) -> Column:
     return strip_list_syntax(keep_name_chars(repair_encoding(null_tokens(c)), allowed))
 
 
+def clean_columns(df: DataFrame, text: list[str], names: list[str] = ()) -> DataFrame:
+    """Clean ``text`` columns per :func:`clean_text` and ``names`` per :func:`clean_name`.
+
+    All of them share one Python step for normalization.
+    """
+    columns = list(text) + list(names)
+    tokens = df.withColumns({c: null_tokens(c) for c in columns})
+    repaired = repair_encoding_columns(tokens, columns)
+    final = {c: strip_list_syntax(c) for c in text}
+    final.update({c: strip_list_syntax(keep_name_chars(c)) for c in names})
+    return repaired.withColumns(final)
+
+
 def strip_quotes(c: Column | str) -> Column:
     """Delete every double quote; NULL stays NULL."""
     return F.translate(_col(c), '"', "")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions import (
-    clean_text,
+    clean_columns,
     lower_key,
     month_start,
     parse_date,
@@ -53,7 +53,7 @@ def cast_numeric(raw: DataFrame) -> DataFrame:
 
 def with_clean_titles(parsed: DataFrame) -> DataFrame:
     """Titles cleaned per :func:`clean_text`; records left without a title dropped."""
-    return parsed.withColumn("title", clean_text("title")).where(F.col("title").isNotNull())
+    return clean_columns(parsed, text=["title"]).where(F.col("title").isNotNull())
 
 
 def keep_first(

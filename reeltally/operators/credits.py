@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions import (
     blank_to_null,
-    clean_name,
-    clean_text,
+    clean_columns,
     lower_key,
     map_certificate,
     parse_double,
@@ -42,15 +41,16 @@ def strip_quote_columns(raw: DataFrame, columns: tuple[str, ...] = QUOTED_COLUMN
 
 def prepare_credits(raw: DataFrame) -> DataFrame:
     """Cleaned and typed credits records, repeats and missing directors kept."""
-    df = strip_quote_columns(raw)
-    cleaned = {
-        "rating": parse_double("rating"),
-        "runtime": parse_runtime("runtime"),
-        **{c: clean_text(c) for c in ("movie", "stars", "genre") if c in df.columns},
-        "director": blank_to_null(clean_name("director")),
-        "certificate": map_certificate("certificate"),
-    }
-    return df.withColumns(cleaned)
+    df = strip_quote_columns(raw).withColumns(
+        {
+            "rating": parse_double("rating"),
+            "runtime": parse_runtime("runtime"),
+            "certificate": map_certificate("certificate"),
+        }
+    )
+    text = [c for c in ("movie", "stars", "genre") if c in df.columns]
+    cleaned = clean_columns(df, text=text, names=["director"])
+    return cleaned.withColumn("director", blank_to_null("director"))
 
 
 def dedupe_credits(prepared: DataFrame, keys: tuple[str, ...] = ("movie", "runtime")) -> DataFrame:

@@ -41,7 +41,7 @@ def base_index(index: DataFrame, base_month: str = BASE_MONTH) -> Column:
     error in Spark).
     """
     value = index.where(F.col("observation_date") == _base_date(base_month)).select("CPIAUCSL").scalar()
-    return F.when(value.isNull(), F.raise_error(F.lit(f"no price index for base month {base_month}"))).otherwise(value)
+    return F.coalesce(value, F.raise_error(F.lit(f"no price index for base month {base_month}")).cast("double"))
 
 
 def lookup_base_index(index: DataFrame, base_month: str = BASE_MONTH) -> DataFrame:
@@ -67,18 +67,28 @@ def inflation_factors(index: DataFrame, base_month: str = BASE_MONTH) -> DataFra
     )
 
 
+def with_factors(index: DataFrame, base_month: str = BASE_MONTH) -> DataFrame:
+    """Index rows with ``factor = base_index / CPIAUCSL`` (NULL for a zero index).
+
+    The factor is computed once per month on the small index table; the
+    base-index subquery therefore runs once, not once per curated column.
+    """
+    return index.withColumn("factor", F.try_divide(base_index(index, base_month), F.col("CPIAUCSL")))
+
+
 def join_monthly_index(df: DataFrame, index: DataFrame) -> DataFrame:
     """Attach the index of each row's ``release_month``; rows without one drop."""
     return df.join(index, F.col("release_month") == F.col("observation_date"), "inner")
 
 
-def adjust_inflation(df: DataFrame, base: Column) -> DataFrame:
+def adjust_inflation(df: DataFrame, factor: Column | None = None) -> DataFrame:
     """Add ``budget_adjusted_cpi`` and ``revenue_adjusted_cpi``, unrounded.
 
     Computed as ``amount * (base / CPIAUCSL)`` in that order; a NULL operand
-    or a zero index gives NULL.
+    or a zero index gives NULL. ``factor`` defaults to the ``factor`` column
+    that :func:`with_factors` attaches to the index.
     """
-    factor = F.try_divide(base, F.col("CPIAUCSL"))
+    factor = F.col("factor") if factor is None else factor
     return df.withColumns(
         {
             "budget_adjusted_cpi": F.col("budget") * factor,

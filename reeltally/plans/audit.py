@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.functions import clean_text, lower_key, month_start
-from reeltally.operators.catalog import dedupe_catalog, parse_catalog, released_films, with_clean_titles
+from reeltally.functions import clean_columns, lower_key, month_start
+from reeltally.operators.catalog import dedupe_catalog, parse_catalog, released_films
 from reeltally.operators.credits import dedupe_credits, explode_genres, link_ready, prepare_credits
 from reeltally.operators.inflation import join_monthly_index, parse_index
 from reeltally.operators.linking import join_title_runtime, unmatched_films
@@ -51,9 +51,10 @@ def _contributions(agg: DataFrame, parts: list[tuple[str, Column]]) -> DataFrame
 def curation_drop_audit(catalog: DataFrame, credits: DataFrame, index_raw: DataFrame) -> DataFrame:
     """One row per stage: ``stage`` and ``rows`` removed (or read, for inputs)."""
     parsed = parse_catalog(catalog).select("id", "title", "status", "release_date", "revenue", "runtime", "budget", "genres")
-    catalog_read = parsed.agg(_count().alias("n"), F.count_if(clean_text("title").isNull()).alias("null_title"))
+    titled = clean_columns(parsed, text=["title"])
+    catalog_read = titled.agg(_count().alias("n"), F.count_if(F.col("title").isNull()).alias("null_title"))
 
-    deduped = dedupe_catalog(with_clean_titles(parsed))
+    deduped = dedupe_catalog(titled.where(F.col("title").isNotNull()))
     positive_runtime = F.coalesce(F.col("runtime") > 0, F.lit(False))
     released = F.coalesce((F.length("title") > 0) & (F.col("status") == "Released"), F.lit(False))
     catalog_kept = deduped.agg(

@@ -24,9 +24,9 @@ from reeltally.operators.credits import clean_credits_genres, clean_credits_whol
 from reeltally.operators.inflation import (
     BASE_MONTH,
     adjust_inflation,
-    base_index,
     join_monthly_index,
     parse_index,
+    with_factors,
 )
 from reeltally.operators.linking import join_title_runtime
 from reeltally.schemas import MOVIES_COLUMNS, SERVED_COLUMNS
@@ -56,10 +56,9 @@ def linked_movies(
         credit_rows = clean_credits_genres(credits, carry=credits_carry)
     else:
         credit_rows = clean_credits_whole(credits, carry=credits_carry)
-    index = parse_index(index_raw)
+    index = with_factors(parse_index(index_raw), base_month)
     linked = join_monthly_index(join_title_runtime(films, credit_rows), index)
-    adjusted = adjust_inflation(linked, base_index(index, base_month))
-    return adjusted.where(F.col("revenue") > 0)
+    return adjust_inflation(linked).where(F.col("revenue") > 0).drop("factor")
 
 
 def curate_movies(

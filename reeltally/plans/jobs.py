@@ -18,18 +18,17 @@ from reeltally.operators.graph import connected_components
 from reeltally.operators.inflation import (
     BASE_MONTH,
     adjust_inflation,
-    base_index,
     inflation_factors,
     join_monthly_index,
     lookup_base_index,
     parse_index,
+    with_factors,
 )
 from reeltally.operators.linking import ambiguous_links, join_title_runtime, link_rate_by_year, unmatched_films
 from reeltally.operators.quality import quarantine_catalog, quarantine_credits
 from reeltally.plans import analytics, reports
 from reeltally.plans.audit import curation_drop_audit
 from reeltally.plans.curation import (
-    curate_movies,
     derive_profit,
     linked_movies,
     movies_one_row_per_film,
@@ -37,8 +36,17 @@ from reeltally.plans.curation import (
     serve_movies,
     widen_measures,
 )
-from reeltally.schemas import UNUSED_COLUMNS
-from reeltally.sources.raw import load_catalog, load_credits, load_index
+from reeltally.plans.materialize import materialized
+from reeltally.schemas import MOVIES_COLUMNS, UNUSED_COLUMNS
+from reeltally.sources.raw import (
+    CATALOG_TABLE,
+    CREDITS_TABLE,
+    INDEX_TABLE,
+    load_catalog,
+    load_credits,
+    load_index,
+    table_path,
+)
 from reeltally.sources.tables import save_table
 
 CURATED_TABLE = "curated_movies"
@@ -51,13 +59,33 @@ def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, Dat
     return load_catalog(spark, folder), load_credits(spark, folder), load_index(spark, folder)
 
 
+# Extra raw columns kept on the shared curated rows for the analyses.
+CATALOG_EXTRAS = ("production_companies",)
+CREDITS_EXTRAS = ("stars",)
+
+
+def curated_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated movies of ``folder`` plus the extra columns, built once and reused.
+
+    The reports and analyses all start from these rows; they are written
+    once per input fingerprint (see :mod:`reeltally.plans.materialize`).
+    """
+    inputs = [table_path(folder, name) for name in (CATALOG_TABLE, CREDITS_TABLE, INDEX_TABLE)]
+
+    def build() -> DataFrame:
+        rows = linked_movies(*_inputs(spark, folder), catalog_carry=CATALOG_EXTRAS, credits_carry=CREDITS_EXTRAS)
+        return rows.select(*MOVIES_COLUMNS, *CATALOG_EXTRAS, *CREDITS_EXTRAS)
+
+    return materialized(spark, "curated_movies", inputs, build)
+
+
 def curated_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The curated movies of ``folder`` as a lazy plan (nothing written)."""
-    return curate_movies(*_inputs(spark, folder))
+    """The curated movies of ``folder``."""
+    return curated_wide(spark, folder).select(*MOVIES_COLUMNS)
 
 
 def served_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The served movies of ``folder`` as a lazy plan (nothing written)."""
+    """The served movies of ``folder`` (money and rating as double, profit added)."""
     return serve_movies(curated_rows(spark, folder))
 
 
@@ -150,8 +178,7 @@ def revenue_by_genre_period_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def company_genre_allocation_job(spark: SparkSession, folder: str) -> DataFrame:
-    rows = linked_movies(*_inputs(spark, folder), catalog_carry=("production_companies",))
-    return analytics.company_genre_allocation(rows)
+    return analytics.company_genre_allocation(curated_wide(spark, folder))
 
 
 def adjusted_roi_by_director_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,8 +186,7 @@ def adjusted_roi_by_director_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def adjusted_roi_by_lead_star_job(spark: SparkSession, folder: str) -> DataFrame:
-    rows = linked_movies(*_inputs(spark, folder), credits_carry=("stars",))
-    return analytics.adjusted_roi_by_lead_star(rows)
+    return analytics.adjusted_roi_by_lead_star(curated_wide(spark, folder))
 
 
 def budget_efficiency_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -324,8 +350,8 @@ def inflation_factors_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def adjust_inflation_job(spark: SparkSession, folder: str) -> DataFrame:
     films = cat.clean_catalog_films(load_catalog(spark, folder))
-    index = parse_index(load_index(spark, folder))
-    adjusted = adjust_inflation(join_monthly_index(films, index), base_index(index, BASE_MONTH))
+    index = with_factors(parse_index(load_index(spark, folder)), BASE_MONTH)
+    adjusted = adjust_inflation(join_monthly_index(films, index))
     return adjusted.select(
         "title", "runtime", "release_month", "budget", "revenue", "budget_adjusted_cpi", "revenue_adjusted_cpi"
     )
