@@ -97,6 +97,7 @@ class BatchFolders:
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+    """Run ``handler`` on every available micro-batch, then stop."""
     query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
@@ -107,7 +108,13 @@ def _merge_step(spark: SparkSession, versions: BatchFolders, base: DataFrame, ba
     versions.write(upsert_versions(current, batch), batch_id)
 
 
-def latest_catalog_stream(spark: SparkSession, feed_folder: str, base: DataFrame | None = None, job: str = "catalog_latest") -> DataFrame:
+def latest_catalog_stream(
+    spark: SparkSession,
+    feed_folder: str,
+    base: DataFrame | None = None,
+    job: str = "catalog_latest",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Stream the feed into a table of the newest version per film id.
 
     ``base`` optionally seeds the table with catalog rows (as versions with
@@ -121,14 +128,15 @@ def latest_catalog_stream(spark: SparkSession, feed_folder: str, base: DataFrame
     def handle(batch: DataFrame, batch_id: int) -> None:
         _merge_step(spark, versions, seed, batch, batch_id)
 
-    _run(read_feed(spark, feed_folder), handle, f"{root}/checkpoint")
+    _run(read_feed(spark, feed_folder, max_files_per_trigger=max_files_per_trigger), handle, f"{root}/checkpoint")
     latest = versions.latest()
     return spark.read.parquet(latest) if latest else seed
 
 
-def stream_catalog_latest_job(spark: SparkSession, folder: str) -> DataFrame:
+def stream_catalog_latest_job(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Newest record version per film id of the streamed refresh feed."""
-    return latest_catalog_stream(spark, folder).select(*CATALOG_COLUMNS, "snapshot_ts")
+    latest = latest_catalog_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
+    return latest.select(*CATALOG_COLUMNS, "snapshot_ts")
 
 
 def refresh_counts(parts: DataFrame) -> DataFrame:
@@ -151,7 +159,7 @@ def partial_counts(batch: DataFrame) -> DataFrame:
     )
 
 
-def stream_refresh_counts_by_day_job(spark: SparkSession, folder: str) -> DataFrame:
+def stream_refresh_counts_by_day_job(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming monitor: records, distinct films and late rows per snapshot day and status.
 
     Each batch stores its partial counts per (day, status, id); the monitor
@@ -163,7 +171,7 @@ def stream_refresh_counts_by_day_job(spark: SparkSession, folder: str) -> DataFr
     def handle(batch: DataFrame, batch_id: int) -> None:
         parts.write(partial_counts(batch), batch_id)
 
-    _run(read_feed(spark, folder), handle, f"{root}/checkpoint")
+    _run(read_feed(spark, folder, max_files_per_trigger=max_files_per_trigger), handle, f"{root}/checkpoint")
     paths = parts.all_paths()
     if not paths:
         empty = partial_counts(spark.createDataFrame([], FEED_SCHEMA))
@@ -171,7 +179,7 @@ def stream_refresh_counts_by_day_job(spark: SparkSession, folder: str) -> DataFr
     return refresh_counts(spark.read.parquet(*paths))
 
 
-def stream_refresh_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
+def stream_refresh_quarantine_job(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Validate streamed feed rows: problems to a quarantine, the rest merged.
 
     Rows without problems are merged into the newest-version table (seeded
@@ -191,13 +199,13 @@ def stream_refresh_quarantine_job(spark: SparkSession, folder: str) -> DataFrame
         finally:
             tagged.unpersist()
 
-    _run(read_feed(spark, folder), handle, f"{root}/checkpoint")
+    _run(read_feed(spark, folder, max_files_per_trigger=max_files_per_trigger), handle, f"{root}/checkpoint")
     paths = quarantine.all_paths()
     schema = "id bigint, snapshot_ts timestamp_ntz, title string, reasons array<string>"
     return spark.read.parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
-def stream_curated_movies_job(spark: SparkSession, folder: str) -> DataFrame:
+def stream_curated_movies_job(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the curated movies current while the refresh feed streams in.
 
     Each batch merges its rows into the newest-version catalog and rebuilds
@@ -215,7 +223,7 @@ def stream_curated_movies_job(spark: SparkSession, folder: str) -> DataFrame:
         catalog = spark.read.parquet(versions.path(batch_id)).drop("snapshot_ts")
         curated.write(curate_movies(catalog, credits, index), batch_id)
 
-    _run(read_feed(spark, folder), handle, f"{root}/checkpoint")
+    _run(read_feed(spark, folder, max_files_per_trigger=max_files_per_trigger), handle, f"{root}/checkpoint")
     latest = curated.latest()
     if latest is None:
         return curate_movies(base.drop("snapshot_ts"), credits, index)

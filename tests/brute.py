@@ -243,3 +243,26 @@ def curate(folder: str, split=True, carry_stars=False, carry_companies=False) ->
                 if row["revenue"] is not None and row["revenue"] > 0:
                     out.append(row)
     return out
+
+
+def merge_feed(catalog: list[dict], feed: list[dict]) -> list[dict]:
+    """Per id: the feed version with the greatest snapshot_ts, else the catalog row."""
+    out = {r["id"]: {**r, "snapshot_ts": None} for r in catalog}
+    newest = {}
+    for r in feed:
+        if r["id"] not in newest or r["snapshot_ts"] > newest[r["id"]]["snapshot_ts"]:
+            newest[r["id"]] = r
+    for i, r in newest.items():
+        out[i] = {k: v for k, v in r.items() if k != "ingested_at"}
+    return list(out.values())
+
+
+def curate_records(catalog: list[dict], credits: list[dict], cpi: list[dict]) -> list[dict]:
+    """As :func:`curate`, from records instead of a folder."""
+    import os
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="brute-")
+    for name, rows in (("film_catalog", catalog), ("film_credits", credits), ("cpi_monthly", cpi)):
+        pd.DataFrame(rows).to_parquet(os.path.join(folder, f"{name}.parquet"))
+    return curate(folder)
