@@ -146,3 +146,80 @@ def split_genres_values(spark: SparkSession, folder: str) -> DataFrame:
     credits = load_credits(spark, folder)
     values = credits.select(clean_text("genre").alias("value")).where(F.col("value").isNotNull()).distinct()
     return values.select("value", split_items("value").alias("items"))
+
+
+# Reference SQL --------------------------------------------------------------
+# DuckDB statements of the rules plain SQL can express exactly, over the raw
+# tables registered under their own names. White space is the Unicode
+# White_Space set plus U+001C..U+001F, spelled out for RE2.
+
+NULL_TOKENS_SQL = r"""
+SELECT value,
+  CASE WHEN regexp_full_match(value, '[\x{9}-\x{D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*')
+         OR value IN ('[]', 'nan', 'NaN', 'null', 'NULL') THEN NULL ELSE value END AS result
+FROM (SELECT title AS value FROM film_catalog
+      UNION SELECT movie FROM film_credits UNION SELECT director FROM film_credits
+      UNION SELECT stars FROM film_credits UNION SELECT genre FROM film_credits)
+WHERE value IS NOT NULL
+"""
+
+STRIP_LIST_SYNTAX_SQL = r"""
+SELECT value,
+  NULLIF(regexp_replace(regexp_replace(value, '[\[\]'']', '', 'g'),
+    '^[\x{9}-\x{D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\x{9}-\x{D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$',
+    '', 'g'), '') AS result
+FROM (SELECT director AS value FROM film_credits UNION SELECT stars FROM film_credits)
+WHERE value IS NOT NULL
+"""
+
+KEEP_NAME_CHARS_SQL = """
+SELECT value, regexp_replace(value, '[^A-Za-zÀ-ÖØ-öø-ÿ''. ]', '', 'g') AS result
+FROM (SELECT DISTINCT director AS value FROM film_credits WHERE director IS NOT NULL)
+"""
+
+BLANK_TO_NULL_SQL = """
+SELECT value, CASE WHEN trim(value, ' ') = '' THEN NULL ELSE value END AS result
+FROM (SELECT DISTINCT director AS value FROM film_credits WHERE director IS NOT NULL)
+"""
+
+MAP_CERTIFICATE_SQL = """
+SELECT value,
+  CASE
+    WHEN value IN ('G', 'U') THEN 'G'
+    WHEN value IN ('PG', 'M/PG', 'TV-PG') THEN 'PG'
+    WHEN value IN ('PG-13', 'UA 13+', '13+', 'UA 7+', 'U/A 7+', 'TV-14') THEN 'PG-13'
+    WHEN value IN ('R', 'M') THEN 'R'
+    WHEN value IN ('NC-17', 'X') THEN 'NC-17'
+    WHEN value IN ('18+', '18', '16+', '16') THEN '18+'
+    WHEN value IN ('15+', '15') THEN '15+'
+    WHEN value IN ('12+', '12', '13') THEN '12+'
+    WHEN value IN ('Not Rated', 'Unrated', 'Passed', 'Approved', 'All') THEN 'Not Rated'
+    WHEN value = '(Banned)' THEN 'Banned'
+    ELSE value END AS class
+FROM (SELECT DISTINCT certificate AS value FROM film_credits)
+"""
+
+PARSE_RUNTIME_SQL = """
+SELECT value, TRY_CAST(NULLIF(regexp_replace(value, '[^0-9]', '', 'g'), '') AS INTEGER) AS minutes
+FROM (SELECT DISTINCT runtime AS value FROM film_credits)
+"""
+
+PARSE_DATE_SQL = """
+SELECT value,
+  CASE WHEN regexp_full_match(value, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(value AS DATE) END AS parsed
+FROM (SELECT release_date AS value FROM film_catalog UNION SELECT observation_date FROM cpi_monthly)
+"""
+
+MONTH_START_SQL = """
+SELECT DISTINCT d AS release_date, CAST(date_trunc('month', d) AS DATE) AS release_month
+FROM (SELECT CASE WHEN regexp_full_match(release_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                  THEN TRY_CAST(release_date AS DATE) END AS d FROM film_catalog)
+WHERE d IS NOT NULL
+"""
+
+DATE_PARTS_SQL = """
+SELECT DISTINCT d AS release_date, year(d) AS year, month(d) AS month
+FROM (SELECT CASE WHEN regexp_full_match(release_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                  THEN TRY_CAST(release_date AS DATE) END AS d FROM film_catalog)
+WHERE d IS NOT NULL
+"""

@@ -356,3 +356,80 @@ def adjust_inflation_job(spark: SparkSession, folder: str) -> DataFrame:
         "title", "runtime", "release_month", "budget", "revenue", "budget_adjusted_cpi", "revenue_adjusted_cpi"
     )
 
+
+
+# Reference SQL --------------------------------------------------------------
+# DuckDB statements of the stages plain SQL can express exactly, over the raw
+# tables registered under their own names. The tests compare each job with
+# its statement.
+
+CAST_NUMERIC_SQL = r"""
+SELECT id,
+  CASE WHEN regexp_full_match(trim(vote_average, ' '), '[+-]?[0-9]+(\.[0-9]+)?')
+       THEN CAST(trim(vote_average, ' ') AS DOUBLE) END AS vote_average,
+  CASE WHEN regexp_full_match(trim(vote_count, ' '), '[+-]?[0-9]+(\.[0-9]+)?')
+       THEN TRY_CAST(regexp_extract(trim(vote_count, ' '), '^[+-]?[0-9]+') AS INTEGER) END AS vote_count,
+  CASE WHEN regexp_full_match(trim(revenue, ' '), '[+-]?[0-9]+(\.[0-9]+)?')
+       THEN TRY_CAST(regexp_extract(trim(revenue, ' '), '^[+-]?[0-9]+') AS BIGINT) END AS revenue,
+  CASE WHEN regexp_full_match(trim(runtime, ' '), '[+-]?[0-9]+(\.[0-9]+)?')
+       THEN TRY_CAST(regexp_extract(trim(runtime, ' '), '^[+-]?[0-9]+') AS INTEGER) END AS runtime,
+  CASE WHEN regexp_full_match(trim(budget, ' '), '[+-]?[0-9]+(\.[0-9]+)?')
+       THEN TRY_CAST(regexp_extract(trim(budget, ' '), '^[+-]?[0-9]+') AS BIGINT) END AS budget
+FROM film_catalog
+"""
+
+FILTER_RUNTIME_SQL = r"""
+SELECT id, runtime FROM (
+  SELECT id,
+    CASE WHEN regexp_full_match(trim(runtime, ' '), '[+-]?[0-9]+(\.[0-9]+)?')
+         THEN TRY_CAST(regexp_extract(trim(runtime, ' '), '^[+-]?[0-9]+') AS INTEGER) END AS runtime
+  FROM film_catalog)
+WHERE runtime > 0
+"""
+
+FILTER_REVENUE_SQL = r"""
+SELECT id, revenue FROM (
+  SELECT id,
+    CASE WHEN regexp_full_match(trim(revenue, ' '), '[+-]?[0-9]+(\.[0-9]+)?')
+         THEN TRY_CAST(regexp_extract(trim(revenue, ' '), '^[+-]?[0-9]+') AS BIGINT) END AS revenue
+  FROM film_catalog)
+WHERE revenue > 0
+"""
+
+FILTER_RELEASED_SQL = """
+SELECT id, status FROM film_catalog WHERE status = 'Released'
+"""
+
+DROP_COLUMNS_SQL = """
+SELECT title, status, release_date, revenue, runtime, budget, genres FROM film_catalog
+"""
+
+STRIP_QUOTES_SQL = """
+SELECT replace(description, '"', '') AS description, replace(stars, '"', '') AS stars FROM film_credits
+"""
+
+RENAME_COLUMNS_SQL = """
+SELECT movie, genre,
+  TRY_CAST(NULLIF(regexp_replace(runtime, '[^0-9]', '', 'g'), '') AS INTEGER) AS runtime_,
+  certificate, rating, director, stars, description, votes
+FROM film_credits
+"""
+
+LOOKUP_BASE_INDEX_SQL = """
+SELECT DATE '2025-02-01' AS base_date, CPIAUCSL AS base_index
+FROM cpi_monthly
+WHERE regexp_full_match(observation_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+  AND TRY_CAST(observation_date AS DATE) = DATE '2025-02-01'
+"""
+
+INFLATION_FACTORS_SQL = """
+WITH idx AS (
+  SELECT CASE WHEN regexp_full_match(observation_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN TRY_CAST(observation_date AS DATE) END AS observation_date,
+         CPIAUCSL
+  FROM cpi_monthly)
+SELECT observation_date, CPIAUCSL,
+       (SELECT CPIAUCSL FROM idx WHERE observation_date = DATE '2025-02-01') / NULLIF(CPIAUCSL, 0) AS factor
+FROM idx
+WHERE observation_date IS NOT NULL
+"""
