@@ -89,17 +89,31 @@ def released_films(deduped: DataFrame) -> DataFrame:
     )
 
 
-def clean_catalog_films(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Released, deduplicated catalog films with ``release_month`` and ``title_lower``.
+def prepare_catalog(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Every catalog record, parsed, with its title cleaned (NULL when unusable).
 
-    One row per ``(title, runtime)``. ``carry`` names further raw columns to
-    keep, taken from the surviving record.
+    ``carry`` names further raw columns to keep.
     """
     parsed = parse_catalog(raw).select("id", *FILM_COLUMNS, *carry)
-    films = released_films(dedupe_catalog(with_clean_titles(parsed))).drop("id")
+    return clean_columns(parsed, text=["title"])
+
+
+def films_from_prepared(prepared: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Released, deduplicated films from prepared records (see :func:`prepare_catalog`)."""
+    titled = prepared.select("id", *FILM_COLUMNS, *carry).where(F.col("title").isNotNull())
+    films = released_films(dedupe_catalog(titled)).drop("id")
     return films.select(
         *FILM_COLUMNS,
         month_start("release_date").alias("release_month"),
         lower_key("title").alias("title_lower"),
         *carry,
     )
+
+
+def clean_catalog_films(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Released, deduplicated catalog films with ``release_month`` and ``title_lower``.
+
+    One row per ``(title, runtime)``. ``carry`` names further raw columns to
+    keep, taken from the surviving record.
+    """
+    return films_from_prepared(prepare_catalog(raw, carry), carry)

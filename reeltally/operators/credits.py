@@ -84,14 +84,24 @@ def deduped_credits(raw: DataFrame) -> DataFrame:
     return dedupe_credits(prepare_credits(raw))
 
 
+def genre_rows_from_prepared(prepared: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Deduplicated credits, one row per genre item, from prepared records."""
+    exploded = link_ready(explode_genres(dedupe_credits(prepared)))
+    return exploded.select(*CREDIT_COLUMNS, *carry)
+
+
+def whole_rows_from_prepared(prepared: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Deduplicated credits with ``genre`` kept whole, from prepared records."""
+    whole = link_ready(dedupe_credits(prepared))
+    columns = [c for c in CREDIT_COLUMNS if c != "genre_new"]
+    return whole.select(*columns, "genre", *carry)
+
+
 def clean_credits_genres(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned, deduplicated credits, one row per genre item, ready to link."""
-    exploded = link_ready(explode_genres(deduped_credits(raw)))
-    return exploded.select(*CREDIT_COLUMNS, *carry)
+    return genre_rows_from_prepared(prepare_credits(raw), carry)
 
 
 def clean_credits_whole(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """As :func:`clean_credits_genres` without the genre split: ``genre`` kept whole."""
-    whole = link_ready(deduped_credits(raw))
-    columns = [c for c in CREDIT_COLUMNS if c != "genre_new"]
-    return whole.select(*columns, "genre", *carry)
+    return whole_rows_from_prepared(prepare_credits(raw), carry)

@@ -5,9 +5,10 @@ Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014).
 Every round is a pair of DataFrame aggregates and joins over the edge list,
 so the work is spread over the cluster by node; no neighbourhood is ever
 collected into one task. Convergence takes O(log^2 n) rounds. Each round's
-edge list is checkpointed to the session's checkpoint folder, which cuts the
-lineage and lets a lost executor resume from the last round instead of
-recomputing from the start.
+edge list is checkpointed to the session's (shared) checkpoint folder. That
+cuts the lineage, which matters twice here: a lost executor costs at most one
+round, and the logical plan stays small (a round reads the previous edge list
+several times, so an uncut plan would grow geometrically).
 
 Node labels are the names themselves, and a component is labelled by its
 smallest name in code-point order (Spark's string order).
@@ -28,19 +29,25 @@ def _both_directions(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every larger neighbour of a node to the node's smallest neighbour (or itself)."""
+    """Link every larger neighbour of a node to the node's smallest neighbour (or itself).
+
+    The output pairs are (larger, smaller) with no self-loops; repeats are
+    harmless here and removed by the small-star step.
+    """
     both = _both_directions(edges)
     smallest = both.groupBy("src").agg(F.min("dst").alias("m")).withColumn("m", F.least("m", "src"))
     return (
         both.where(F.col("dst") > F.col("src"))
         .join(smallest, "src")
         .select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-        .distinct()
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Link a node and its smaller neighbours to the smallest of them."""
+    """Link a node and its smaller neighbours to the smallest of them.
+
+    The output is distinct (larger, smaller) pairs without self-loops.
+    """
     both = _both_directions(edges).where(F.col("dst") < F.col("src"))
     smallest = both.groupBy("src").agg(F.min("dst").alias("m"))
     neighbours = both.join(smallest, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
@@ -66,7 +73,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     checkpoint_dir(edges.sparkSession)
     current = _canonical(edges).checkpoint()
     for _ in range(max_rounds):
-        nxt = _canonical(_small_star(_large_star(current))).checkpoint()
+        nxt = _small_star(_large_star(current)).checkpoint()
         # The rounds have converged when no edge is new and none went away.
         diff = (
             nxt.withColumn("_new", F.lit(1))

@@ -15,9 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.functions import clean_columns, lower_key, month_start
-from reeltally.operators.catalog import dedupe_catalog, parse_catalog, released_films
-from reeltally.operators.credits import dedupe_credits, explode_genres, link_ready, prepare_credits
+from reeltally.functions import lower_key, month_start
+from reeltally.operators.catalog import FILM_COLUMNS, dedupe_catalog, released_films
+from reeltally.operators.credits import dedupe_credits, explode_genres, link_ready
 from reeltally.operators.inflation import join_monthly_index, parse_index
 from reeltally.operators.linking import join_title_runtime, unmatched_films
 
@@ -49,9 +49,14 @@ def _contributions(agg: DataFrame, parts: list[tuple[str, Column]]) -> DataFrame
 
 
 def curation_drop_audit(catalog: DataFrame, credits: DataFrame, index_raw: DataFrame) -> DataFrame:
-    """One row per stage: ``stage`` and ``rows`` removed (or read, for inputs)."""
-    parsed = parse_catalog(catalog).select("id", "title", "status", "release_date", "revenue", "runtime", "budget", "genres")
-    titled = clean_columns(parsed, text=["title"])
+    """One row per stage: ``stage`` and ``rows`` removed (or read, for inputs).
+
+    ``catalog`` and ``credits`` are prepared records (see
+    :func:`reeltally.operators.catalog.prepare_catalog` and
+    :func:`reeltally.operators.credits.prepare_credits`): every input row,
+    typed and cleaned, none dropped yet.
+    """
+    titled = catalog.select("id", *FILM_COLUMNS)
     catalog_read = titled.agg(_count().alias("n"), F.count_if(F.col("title").isNull()).alias("null_title"))
 
     deduped = dedupe_catalog(titled.where(F.col("title").isNotNull()))
@@ -63,7 +68,7 @@ def curation_drop_audit(catalog: DataFrame, credits: DataFrame, index_raw: DataF
         F.count_if(positive_runtime & ~released).alias("bad_status"),
     )
 
-    prepared = prepare_credits(credits)
+    prepared = credits
     credits_read = prepared.agg(_count().alias("n"), F.count_if(F.col("director").isNull()).alias("null_director"))
     kept = dedupe_credits(prepared)
     credits_kept = kept.agg(_count().alias("groups"), F.count_if(F.col("genre").isNull()).alias("null_genre"))

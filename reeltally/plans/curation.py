@@ -36,6 +36,16 @@ WINDOW_START = "2008-01-01"
 WINDOW_END = "2023-12-31"
 
 
+def link_and_adjust(films: DataFrame, credit_rows: DataFrame, index_raw: DataFrame, base_month: str = BASE_MONTH) -> DataFrame:
+    """Link films to credits rows, attach the month's index, restate money.
+
+    Keeps rows with positive revenue and every column of both sides.
+    """
+    index = with_factors(parse_index(index_raw), base_month)
+    linked = join_monthly_index(join_title_runtime(films, credit_rows), index)
+    return adjust_inflation(linked).where(F.col("revenue") > 0).drop("factor")
+
+
 def linked_movies(
     catalog: DataFrame,
     credits: DataFrame,
@@ -56,9 +66,7 @@ def linked_movies(
         credit_rows = clean_credits_genres(credits, carry=credits_carry)
     else:
         credit_rows = clean_credits_whole(credits, carry=credits_carry)
-    index = with_factors(parse_index(index_raw), base_month)
-    linked = join_monthly_index(join_title_runtime(films, credit_rows), index)
-    return adjust_inflation(linked).where(F.col("revenue") > 0).drop("factor")
+    return link_and_adjust(films, credit_rows, index_raw, base_month)
 
 
 def curate_movies(

@@ -30,8 +30,7 @@ from reeltally.plans import analytics, reports
 from reeltally.plans.audit import curation_drop_audit
 from reeltally.plans.curation import (
     derive_profit,
-    linked_movies,
-    movies_one_row_per_film,
+    link_and_adjust,
     release_window,
     serve_movies,
     widen_measures,
@@ -55,15 +54,32 @@ CATALOG_QUARANTINE_TABLE = "quarantine.film_catalog"
 CREDITS_QUARANTINE_TABLE = "quarantine.film_credits"
 
 
-def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return load_catalog(spark, folder), load_credits(spark, folder), load_index(spark, folder)
-
-
 # Extra raw columns kept on the shared curated rows for the analyses.
 CATALOG_EXTRAS = ("production_companies",)
 CREDITS_EXTRAS = ("stars",)
 
 
+def prepared_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every catalog record of ``folder``, parsed, title cleaned; built once per input.
+
+    The cleaning (the one Python step) runs once here; the curation, the
+    audit and the catalog stage jobs all start from these rows.
+    """
+    return materialized(
+        spark,
+        "prepared_catalog",
+        [table_path(folder, CATALOG_TABLE)],
+        lambda: cat.prepare_catalog(load_catalog(spark, folder), carry=CATALOG_EXTRAS),
+    )
+
+
+def prepared_credits(spark: SparkSession, folder: str) -> DataFrame:
+    """Every credits record of ``folder``, cleaned and typed; built once per input."""
+    return materialized(
+        spark, "prepared_credits", [table_path(folder, CREDITS_TABLE)], lambda: cred.prepare_credits(load_credits(spark, folder))
+    )
+
+
 def curated_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Curated movies of ``folder`` plus the extra columns, built once and reused.
 
@@ -73,7 +89,9 @@ def curated_wide(spark: SparkSession, folder: str) -> DataFrame:
     inputs = [table_path(folder, name) for name in (CATALOG_TABLE, CREDITS_TABLE, INDEX_TABLE)]
 
     def build() -> DataFrame:
-        rows = linked_movies(*_inputs(spark, folder), catalog_carry=CATALOG_EXTRAS, credits_carry=CREDITS_EXTRAS)
+        films = cat.films_from_prepared(prepared_catalog(spark, folder), carry=CATALOG_EXTRAS)
+        credit_rows = cred.genre_rows_from_prepared(prepared_credits(spark, folder), carry=CREDITS_EXTRAS)
+        rows = link_and_adjust(films, credit_rows, load_index(spark, folder))
         return rows.select(*MOVIES_COLUMNS, *CATALOG_EXTRAS, *CREDITS_EXTRAS)
 
     return materialized(spark, "curated_movies", inputs, build)
@@ -104,7 +122,10 @@ def serve_movies_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def movies_one_row_per_film_job(spark: SparkSession, folder: str) -> DataFrame:
     """Curated links without the genre split, one row per linked pair."""
-    return movies_one_row_per_film(*_inputs(spark, folder))
+    films = cat.films_from_prepared(prepared_catalog(spark, folder))
+    credit_rows = cred.whole_rows_from_prepared(prepared_credits(spark, folder))
+    rows = link_and_adjust(films, credit_rows, load_index(spark, folder))
+    return rows.select(*[c for c in MOVIES_COLUMNS if c != "genre_new"], "genre")
 
 
 def release_window_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,7 +228,7 @@ def fit_budget_revenue_trend_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def collaborator_components_job(spark: SparkSession, folder: str) -> DataFrame:
     """Directors and stars grouped into connected collaboration networks."""
-    kept = cred.deduped_credits(load_credits(spark, folder))
+    kept = cred.dedupe_credits(prepared_credits(spark, folder))
     rows = kept.select("director", F.explode_outer(trimmed_items("stars")).alias("star"))
     nodes = rows.select(F.col("director").alias("node")).unionAll(
         rows.where(F.col("star").isNotNull()).select(F.col("star").alias("node"))
@@ -220,8 +241,12 @@ def collaborator_components_job(spark: SparkSession, folder: str) -> DataFrame:
 # Link quality and audit ---------------------------------------------------
 
 
+def _films(spark: SparkSession, folder: str) -> DataFrame:
+    return cat.films_from_prepared(prepared_catalog(spark, folder))
+
+
 def _films_and_credit_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return cat.clean_catalog_films(load_catalog(spark, folder)), cred.clean_credits_genres(load_credits(spark, folder))
+    return _films(spark, folder), cred.genre_rows_from_prepared(prepared_credits(spark, folder))
 
 
 def link_rate_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,13 +259,12 @@ def unmatched_released_films_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ambiguous_title_links_job(spark: SparkSession, folder: str) -> DataFrame:
-    films = cat.clean_catalog_films(load_catalog(spark, folder))
-    records = cred.link_ready(cred.deduped_credits(load_credits(spark, folder)))
-    return ambiguous_links(films, records)
+    records = cred.link_ready(cred.dedupe_credits(prepared_credits(spark, folder)))
+    return ambiguous_links(_films(spark, folder), records)
 
 
 def curation_drop_audit_job(spark: SparkSession, folder: str) -> DataFrame:
-    return curation_drop_audit(*_inputs(spark, folder))
+    return curation_drop_audit(prepared_catalog(spark, folder), prepared_credits(spark, folder), load_index(spark, folder))
 
 
 def validate_catalog_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,13 +326,13 @@ def filter_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = cat.parse_catalog(load_catalog(spark, folder)).select("id", *cat.FILM_COLUMNS)
-    deduped = cat.dedupe_catalog(cat.with_clean_titles(parsed))
+    titled = prepared_catalog(spark, folder).select("id", *cat.FILM_COLUMNS).where(F.col("title").isNotNull())
+    deduped = cat.dedupe_catalog(titled)
     return deduped.select("title", "runtime", "id", "status", "release_date", "revenue", "budget", "genres")
 
 
 def dedupe_credits_job(spark: SparkSession, folder: str) -> DataFrame:
-    kept = cred.deduped_credits(load_credits(spark, folder))
+    kept = cred.dedupe_credits(prepared_credits(spark, folder))
     return kept.select("movie", "runtime", "director", "genre", "rating", "certificate")
 
 
@@ -317,16 +341,16 @@ def strip_quotes_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def explode_genres_job(spark: SparkSession, folder: str) -> DataFrame:
-    kept = cred.deduped_credits(load_credits(spark, folder))
+    kept = cred.dedupe_credits(prepared_credits(spark, folder))
     return cred.explode_genres(kept).select("movie", F.col("runtime").alias("runtime_"), "genre_new")
 
 
 def clean_catalog_films_job(spark: SparkSession, folder: str) -> DataFrame:
-    return cat.clean_catalog_films(load_catalog(spark, folder))
+    return _films(spark, folder)
 
 
 def clean_credits_genres_job(spark: SparkSession, folder: str) -> DataFrame:
-    return cred.clean_credits_genres(load_credits(spark, folder))
+    return cred.genre_rows_from_prepared(prepared_credits(spark, folder))
 
 
 def join_title_runtime_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -335,7 +359,7 @@ def join_title_runtime_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_monthly_index_job(spark: SparkSession, folder: str) -> DataFrame:
-    films = cat.clean_catalog_films(load_catalog(spark, folder))
+    films = _films(spark, folder)
     joined = join_monthly_index(films, parse_index(load_index(spark, folder)))
     return joined.select("title", "runtime", "release_month", "CPIAUCSL")
 
@@ -349,7 +373,7 @@ def inflation_factors_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def adjust_inflation_job(spark: SparkSession, folder: str) -> DataFrame:
-    films = cat.clean_catalog_films(load_catalog(spark, folder))
+    films = _films(spark, folder)
     index = with_factors(parse_index(load_index(spark, folder)), BASE_MONTH)
     adjusted = adjust_inflation(join_monthly_index(films, index))
     return adjusted.select(
