@@ -19,6 +19,7 @@ from reeltally.functions import (
     parse_double,
     parse_whole,
 )
+from reeltally.sources.raw import spread_for_cpu
 
 # Catalog columns carried into the curated movies.
 FILM_COLUMNS = ("title", "status", "release_date", "revenue", "runtime", "budget", "genres")
@@ -94,7 +95,7 @@ def prepare_catalog(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 
     ``carry`` names further raw columns to keep.
     """
-    parsed = parse_catalog(raw).select("id", *FILM_COLUMNS, *carry)
+    parsed = parse_catalog(spread_for_cpu(raw.select("id", *FILM_COLUMNS, *carry)))
     return clean_columns(parsed, text=["title"])
 
 

@@ -22,6 +22,7 @@ from reeltally.functions import (
     strip_quotes,
 )
 from reeltally.operators.catalog import keep_first
+from reeltally.sources.raw import spread_for_cpu
 
 # Free-text columns whose double quotes are removed before staging.
 QUOTED_COLUMNS = ("description", "stars")
@@ -41,7 +42,7 @@ def strip_quote_columns(raw: DataFrame, columns: tuple[str, ...] = QUOTED_COLUMN
 
 def prepare_credits(raw: DataFrame) -> DataFrame:
     """Cleaned and typed credits records, repeats and missing directors kept."""
-    df = strip_quote_columns(raw).withColumns(
+    df = strip_quote_columns(spread_for_cpu(raw)).withColumns(
         {
             "rating": parse_double("rating"),
             "runtime": parse_runtime("runtime"),

@@ -59,3 +59,18 @@ def load_refresh(spark: SparkSession, folder: str, name: str = REFRESH_TABLE) ->
     """Raw refresh feed: catalog columns as text plus the two zone-less timestamps."""
     df = require_columns(spark.read.parquet(table_path(folder, name)), REFRESH_REQUIRED, name)
     return _typed(df, {"id": "bigint", "snapshot_ts": "timestamp_ntz", "ingested_at": "timestamp_ntz"})
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Rebalance a scan that yields fewer partitions than the cluster has cores.
+
+    A dump stored as one large row group is read by a single task, which
+    would then do all of the CPU-heavy cleaning alone. Only in that case are
+    the rows spread round-robin over ``defaultParallelism`` partitions; a
+    scan of many files or row groups (the normal case at scale) is already
+    parallel and is left untouched, so no shuffle is added there.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
