@@ -19,7 +19,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.catalog import clean_catalog_films
+from reeltally.functions import lower_key
+from reeltally.operators.catalog import clean_catalog_films, films_from_prepared
 from reeltally.operators.credits import clean_credits_genres, clean_credits_whole
 from reeltally.operators.inflation import (
     BASE_MONTH,
@@ -107,3 +108,40 @@ def release_window(curated: DataFrame, start: str = WINDOW_START, end: str = WIN
     """Curated rows released between ``start`` and ``end``, both inclusive."""
     lo, hi = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
     return curated.where(F.col("release_date").between(F.lit(lo), F.lit(hi)))
+
+
+def _affected_keys(prepared_rows: DataFrame) -> DataFrame:
+    """Link keys ``(title_lower, runtime)`` of prepared catalog records."""
+    return (
+        prepared_rows.where(F.col("title").isNotNull())
+        .select(lower_key("title").alias("title_lower"), "runtime")
+        .distinct()
+    )
+
+
+def refresh_curated(
+    prepared: DataFrame,
+    curated: DataFrame,
+    changed: DataFrame,
+    new_prepared_rows: DataFrame,
+    credit_rows: DataFrame,
+    index_raw: DataFrame,
+) -> tuple[DataFrame, DataFrame]:
+    """New ``(prepared, curated)`` after the records of ids in ``changed`` were replaced.
+
+    Curated rows depend on a link key ``(lower(title), runtime)`` only
+    through the films and credits that share it, so only the keys of the old
+    and new versions of changed ids are recomputed; every other curated row is
+    carried over. Only the changed records are cleaned.
+    """
+    old_rows = prepared.join(changed, "id", "left_semi")
+    next_prepared = prepared.join(changed, "id", "left_anti").unionByName(new_prepared_rows)
+    keys = _affected_keys(old_rows).unionByName(_affected_keys(new_prepared_rows)).distinct()
+    on_key = (lower_key("title") == F.col("k_title")) & (F.col("runtime") == F.col("k_runtime"))
+    key_cols = keys.select(F.col("title_lower").alias("k_title"), F.col("runtime").alias("k_runtime"))
+    films = films_from_prepared(next_prepared.join(key_cols, on_key, "left_semi"))
+    credit_on_key = (F.col("movie_lower") == F.col("k_title")) & (F.col("runtime_") == F.col("k_runtime"))
+    credits_for_keys = credit_rows.join(key_cols, credit_on_key, "left_semi")
+    recomputed = link_and_adjust(films, credits_for_keys, index_raw).select(*MOVIES_COLUMNS)
+    kept = curated.join(keys, ["title_lower", "runtime"], "left_anti")
+    return next_prepared, kept.unionByName(recomputed)

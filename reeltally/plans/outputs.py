@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from reeltally.operators.credits import strip_quote_columns
 from reeltally.operators.refresh import as_versions, upsert_versions
 from reeltally.plans import reports
-from reeltally.plans.curation import curate_movies, serve_movies
-from reeltally.plans.jobs import SERVED_TABLE, curated_rows
+from reeltally.operators.catalog import FILM_COLUMNS, prepare_catalog
+from reeltally.operators.credits import genre_rows_from_prepared
+from reeltally.plans.curation import curate_movies, refresh_curated, serve_movies
+from reeltally.plans.jobs import SERVED_TABLE, curated_rows, prepared_catalog, prepared_credits
 from reeltally.schemas import CATALOG_COLUMNS, CREDITS_COLUMNS, MOVIES_SCHEMA
 from reeltally.sources.csv import cast_by_name, export_single_csv, read_csv_text, write_csv
 from reeltally.sources.raw import load_catalog, load_credits, load_index, load_refresh
@@ -166,7 +168,20 @@ def upsert_catalog_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_movies_incremental_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Curated movies recomputed over the merged catalog, replacing the curated table."""
+    """Curated movies after the feed is merged into the catalog, replacing the curated table.
+
+    Starts from the curated rows of the base dump and recomputes only the
+    link keys of records whose current version came from a feed (their old
+    and new keys); only those records are cleaned again. The result equals
+    a full recomputation over the merged catalog.
+    """
     merged = upsert_catalog_table(spark, folder)
-    curated = curate_movies(merged.drop("snapshot_ts"), load_credits(spark, folder), load_index(spark, folder))
+    changed = merged.where(F.col("snapshot_ts").isNotNull()).select("id")
+    new_rows = merged.join(changed, "id", "left_semi").drop("snapshot_ts")
+    new_prepared = prepare_catalog(new_rows).select("id", *FILM_COLUMNS)
+    base_prepared = prepared_catalog(spark, folder).select("id", *FILM_COLUMNS)
+    credit_rows = genre_rows_from_prepared(prepared_credits(spark, folder))
+    _, curated = refresh_curated(
+        base_prepared, curated_rows(spark, folder), changed, new_prepared, credit_rows, load_index(spark, folder)
+    )
     return save_table(curated, "curated_movies_refreshed")

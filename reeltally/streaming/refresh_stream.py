@@ -14,9 +14,10 @@ starts clean. Late rows (``ingested_at`` long after ``snapshot_ts``) are never
 dropped: no watermark discards them, and the merges order versions by
 ``snapshot_ts``, not by arrival.
 
-Every batch here rewrites its target whole, which is simple and exact; on a
-very large catalog a table format with row-level MERGE would let a batch
-touch only the ids it carries.
+Targets are rewritten whole per batch (plain file I/O, no recomputation):
+the curated table recomputes only the link keys a batch touches and cleans
+only the records it changed. On a very large catalog a table format with
+row-level MERGE would also let a batch rewrite only the files it touches.
 """
 
 from __future__ import annotations
@@ -27,11 +28,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reeltally.operators import catalog as cat
+from reeltally.operators import credits as cred
 from reeltally.operators.quality import catalog_problems
 from reeltally.operators.refresh import as_versions, upsert_versions
-from reeltally.plans.curation import curate_movies
+from reeltally.plans.curation import refresh_curated
 from reeltally.schemas import CATALOG_COLUMNS, CATALOG_TEXT_COLUMNS, MOVIES_COLUMNS
-from reeltally.sources.raw import REFRESH_TABLE, load_catalog, load_credits, load_index
+from reeltally.sources.raw import REFRESH_TABLE, load_catalog, load_index
 from reeltally.sources.workspace import work_dir
 
 # Declared schema of feed records: the catalog columns as text, the film id,
@@ -208,23 +211,48 @@ def stream_refresh_quarantine_job(spark: SparkSession, folder: str, max_files_pe
 def stream_curated_movies_job(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the curated movies current while the refresh feed streams in.
 
-    Each batch merges its rows into the newest-version catalog and rebuilds
-    the curated table from it, so films whose newer version no longer
-    qualifies disappear. Returns the curated table after the last batch.
+    State per batch: the merged catalog versions, the prepared (cleaned)
+    catalog records and the curated rows, each in a folder named after the
+    batch id. A batch merges its rows into the versions, cleans only the
+    records it changed, and recomputes the curated rows of the link keys
+    those records had or now have (see
+    :func:`reeltally.plans.curation.refresh_curated`); a film whose
+    new version no longer qualifies therefore disappears. Returns the curated
+    rows after the last batch.
     """
+    from reeltally.plans import jobs
+
     root = state_dir(spark, "curated_movies", folder)
     versions = BatchFolders(spark, f"{root}/catalog")
+    prepared = BatchFolders(spark, f"{root}/prepared")
     curated = BatchFolders(spark, f"{root}/curated")
     base = as_versions(load_catalog(spark, folder))
-    credits, index = load_credits(spark, folder), load_index(spark, folder)
+    index = load_index(spark, folder)
+    credit_rows = cred.genre_rows_from_prepared(jobs.prepared_credits(spark, folder))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _merge_step(spark, versions, base, batch, batch_id)
-        catalog = spark.read.parquet(versions.path(batch_id)).drop("snapshot_ts")
-        curated.write(curate_movies(catalog, credits, index), batch_id)
+        previous = curated.latest(before=batch_id)
+        if previous is None:
+            current_versions = base
+            current_prepared = jobs.prepared_catalog(spark, folder).select("id", *cat.FILM_COLUMNS)
+            current_curated = jobs.curated_rows(spark, folder)
+        else:
+            previous_id = int(previous.rsplit("-", 1)[1])
+            current_versions = spark.read.parquet(versions.path(previous_id))
+            current_prepared = spark.read.parquet(prepared.path(previous_id))
+            current_curated = spark.read.parquet(curated.path(previous_id))
+        versions.write(upsert_versions(current_versions, batch), batch_id)
+        changed = batch.select("id").distinct()
+        new_versions = spark.read.parquet(versions.path(batch_id)).join(changed, "id", "left_semi")
+        new_prepared_rows = cat.prepare_catalog(new_versions.drop("snapshot_ts")).select("id", *cat.FILM_COLUMNS)
+        next_prepared, next_curated = refresh_curated(
+            current_prepared, current_curated, changed, new_prepared_rows, credit_rows, index
+        )
+        prepared.write(next_prepared, batch_id)
+        curated.write(next_curated, batch_id)
 
     _run(read_feed(spark, folder, max_files_per_trigger=max_files_per_trigger), handle, f"{root}/checkpoint")
     latest = curated.latest()
     if latest is None:
-        return curate_movies(base.drop("snapshot_ts"), credits, index)
+        return jobs.curated_rows(spark, folder)
     return spark.read.parquet(latest).select(*MOVIES_COLUMNS)
