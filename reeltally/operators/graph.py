@@ -64,6 +64,17 @@ def _canonical(edges: DataFrame) -> DataFrame:
     )
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when no node is both a child and a parent.
+
+    Edges are (larger, smaller) pairs that keep every component connected, so
+    a star forest has exactly one star per component, centred on its smallest
+    node: the rounds are done.
+    """
+    parents = edges.select(F.col("dst").alias("src")).distinct()
+    return edges.join(parents, "src", "left_semi").isEmpty()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Label every node with the smallest node of its component, and count sizes.
 
@@ -73,16 +84,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     checkpoint_dir(edges.sparkSession)
     current = _canonical(edges).checkpoint()
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        # The rounds have converged when no edge is new and none went away.
-        diff = (
-            nxt.withColumn("_new", F.lit(1))
-            .join(current.withColumn("_old", F.lit(1)), ["src", "dst"], "full_outer")
-            .where(F.col("_new").isNull() | F.col("_old").isNull())
-        )
-        current = nxt
-        if diff.isEmpty():
+        if _is_star_forest(current):
             break
+        current = _small_star(_large_star(current)).checkpoint()
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
