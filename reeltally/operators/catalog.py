@@ -67,9 +67,9 @@ def keep_first(
     """One row per distinct ``keys``: the first by ``order``, carrying ``payload``.
 
     Written as ``min(struct(order..., payload...))`` per key (``max`` when
-    ``descending``): a hash-partitioned aggregate with a map-side partial step,
-    so a key that holds a large share of all rows is reduced to one row per
-    task before the shuffle instead of landing whole in one task.
+    ``descending``): a sort-based, spill-safe aggregate with a map-side
+    partial step, so a key that holds a large share of all rows is reduced to
+    one row per task before the shuffle instead of landing whole in one task.
     """
     ordered = [o.alias(f"_order{i}") for i, o in enumerate(order)]
     pick = F.max if descending else F.min

@@ -86,18 +86,18 @@ def register_views_job(spark: SparkSession, folder: str) -> DataFrame:
     return register_dashboard_views(spark, served)
 
 
-def write_partitioned_movies(curated: DataFrame, path: str, files_per_year: int = 4) -> None:
+def write_partitioned_movies(curated: DataFrame, path: str) -> None:
     """Write curated movies as Parquet, one folder per release year.
 
-    Rows are spread over ``files_per_year`` hash buckets within each year
-    before writing, so a busy year is written by several tasks and a task
-    writes only a few year folders; small years are merged by adaptive
-    partition coalescing.
+    Rows are range-partitioned on (release year, title, runtime) first: Spark
+    samples the data to cut balanced ranges, so a busy year is split over
+    several tasks, each task holds a contiguous run of years and writes only
+    a few year folders, and adaptive execution merges ranges that come out
+    small. The output replaces what was at ``path``.
     """
     with_year = curated.withColumn("release_year", F.year("release_date"))
-    bucket = F.pmod(F.xxhash64("title_lower", "runtime", "movie_lower", "genre_new"), F.lit(files_per_year))
     (
-        with_year.repartition("release_year", bucket)
+        with_year.repartitionByRange("release_year", "title_lower", "runtime")
         .write.mode("overwrite")
         .partitionBy("release_year")
         .parquet(path)
