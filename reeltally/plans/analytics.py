@@ -183,3 +183,43 @@ def fit_budget_revenue_trend(points: DataFrame) -> DataFrame:
         F.when(fits, F.col("my") - slope * F.col("mx")).alias("intercept"),
         F.when(fits, r2).cast("double").alias("r2"),
     )
+
+
+def top_films_adjusted(curated: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` films with the highest base-month revenue, each film once.
+
+    Unlike the top-rows report, a film with several genre items or credits
+    records takes one place. Ties are broken by title, then runtime.
+    """
+    films = curated.groupBy(*FILM_KEY).agg(
+        F.first("release_date", ignorenulls=True).alias("release_date"),
+        F.first("revenue_adjusted_cpi", ignorenulls=True).alias("revenue_adjusted"),
+        F.first("budget_adjusted_cpi", ignorenulls=True).alias("budget_adjusted"),
+    )
+    return films.orderBy(
+        F.desc_nulls_last("revenue_adjusted"), F.asc_nulls_last("title"), F.asc_nulls_last("runtime")
+    ).limit(k)
+
+
+def certificate_mix_by_year(curated: DataFrame) -> DataFrame:
+    """Films per release year and certificate class, and their share of the year.
+
+    A film counts once per class it is linked with; ``share`` divides by the
+    year's distinct films, so a year's shares can sum above 1 when a film's
+    credits records disagree on the class.
+    """
+    rows = curated.withColumn("release_year", F.year("release_date"))
+    per_class = (
+        rows.select("release_year", "certificate", *FILM_KEY)
+        .distinct()
+        .groupBy("release_year", "certificate")
+        .agg(F.count(F.lit(1)).alias("films"))
+    )
+    per_year = (
+        rows.select("release_year", *FILM_KEY).distinct().groupBy("release_year").agg(F.count(F.lit(1)).alias("_year_films"))
+    )
+    return (
+        per_class.join(per_year, "release_year")
+        .withColumn("share", F.col("films") / F.col("_year_films"))
+        .drop("_year_films")
+    )

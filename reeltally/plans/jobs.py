@@ -226,6 +226,14 @@ def fit_budget_revenue_trend_job(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.fit_budget_revenue_trend(reports.scatter_budget_vs_revenue(served_rows(spark, folder)))
 
 
+def top_films_adjusted_job(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_films_adjusted(curated_rows(spark, folder))
+
+
+def certificate_mix_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.certificate_mix_by_year(curated_rows(spark, folder))
+
+
 def collaborator_components_job(spark: SparkSession, folder: str) -> DataFrame:
     """Directors and stars grouped into connected collaboration networks."""
     kept = cred.dedupe_credits(prepared_credits(spark, folder))

@@ -221,3 +221,27 @@ def test_drop_audit_accounts_for_every_row(spark, odd):
         "catalog_unlinked", "link_no_index", "zero_revenue",
     ]
     assert len(curated) > 0
+
+
+def test_top_films_adjusted(spark, medium, rows):
+    films = {}
+    for r in rows:
+        films[(r["title"], r["runtime"])] = (r["release_date"], r["revenue_adjusted_cpi"], r["budget_adjusted_cpi"])
+    ranked = sorted(films.items(), key=lambda kv: (-(kv[1][1] if kv[1][1] is not None else float("-inf")), kv[0][0], kv[0][1]))[:20]
+    expected = [(t, rt, d, rev, bud) for (t, rt), (d, rev, bud) in ranked]
+    actual = [tuple(r) for r in jobs.top_films_adjusted_job(spark, medium).collect()]
+    assert actual == expected
+
+
+def test_certificate_mix_by_year(spark, medium, rows):
+    per_class, per_year = defaultdict(set), defaultdict(set)
+    for r in rows:
+        film = (r["title"], r["runtime"])
+        per_class[(_year(r["release_date"]), r["certificate"])].add(film)
+        per_year[_year(r["release_date"])].add(film)
+    expected = [
+        {"release_year": y, "certificate": c, "films": len(f), "share": len(f) / len(per_year[y])}
+        for (y, c), f in per_class.items()
+    ]
+    actual = jobs.certificate_mix_by_year_job(spark, medium).collect()
+    assert_same_bag(actual, expected, ["release_year", "certificate", "films", "share"])
