@@ -1,17 +1,21 @@
 """Build-once tables keyed by their inputs.
 
-Many reports read the same curated movies. Rather than recompute the whole
-curation for each, the rows are written once to the shared work folder under
-a key made from the input files (path, size, modification time) and the
-library's own source, and read from there afterwards. A change to an input
-or to the code gives a new key, so a stale table is never read; a write cut
-short leaves no ``_SUCCESS`` marker and is simply built again.
+Many reports read the same prepared and curated rows. Rather than recompute
+them for each report, the rows are written once to the shared work folder
+under a key made from the input files (path, size, modification time) and the
+library's own source, and read from there afterwards. A change to an input or
+to the code gives a new key, so a stale table is never read. Rows are written
+to a fresh sibling folder and renamed into place only when complete, so
+readers never see a partial table, and two jobs building the same key at once
+do not overwrite each other: the second rename fails, and that job removes
+its own copy and reads the first one's.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -59,7 +63,12 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
 def materialized(spark: SparkSession, name: str, inputs: list[str], build: Callable[[], DataFrame]) -> DataFrame:
     """The rows of ``build()``, written once per input fingerprint and then reused."""
     location = work_dir(spark, "materialized", name, input_fingerprint(spark, inputs))
-    marker, fs = _hadoop_path(spark, f"{location}/_SUCCESS")
-    if not fs.exists(marker):
-        build().write.mode("overwrite").parquet(location)
+    target, fs = _hadoop_path(spark, location)
+    if not fs.exists(target):
+        staging = f"{location}.building-{uuid.uuid4().hex}"
+        build().write.mode("errorifexists").parquet(staging)
+        staged, _ = _hadoop_path(spark, staging)
+        fs.mkdirs(target.getParent())
+        if not fs.rename(staged, target):
+            fs.delete(staged, True)
     return spark.read.parquet(location)
