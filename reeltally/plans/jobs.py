@@ -148,46 +148,57 @@ def derive_profit_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def measures_executive_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard KPIs per release year and genres string, per year, and overall."""
     return reports.measures_executive_summary(served_rows(spark, folder))
 
 
 def measures_executive_summary_adjusted_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The executive KPIs with money restated in base-month prices."""
     return reports.measures_executive_summary_adjusted(served_rows(spark, folder))
 
 
 def scatter_ratings_vs_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating and revenue points of every earning curated row."""
     return reports.scatter_ratings_vs_revenue(served_rows(spark, folder))
 
 
 def scatter_budget_vs_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Budget and revenue points where both are positive."""
     return reports.scatter_budget_vs_revenue(served_rows(spark, folder))
 
 
 def line_monthly_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Total revenue per release year and month, in calendar order."""
     return reports.line_monthly_revenue(served_rows(spark, folder))
 
 
 def bar_revenue_by_director_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty directors with the highest summed revenue."""
     return reports.bar_revenue_by_director(served_rows(spark, folder))
 
 
 def bar_adjusted_revenue_by_director_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty directors with the highest summed base-month revenue."""
     return reports.bar_adjusted_revenue_by_director(served_rows(spark, folder))
 
 
 def bar_revenue_by_genre_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Total revenue per catalog genres string, largest first."""
     return reports.bar_revenue_by_genre(served_rows(spark, folder))
 
 
 def measures_by_director_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per director, genres string and year: count, revenue, rating and profit."""
     return reports.measures_by_director(served_rows(spark, folder))
 
 
 def trend_director_revenue_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean rating and total revenue per director and release year."""
     return reports.trend_director_revenue_ratings(served_rows(spark, folder))
 
 
 def bar_top_movies_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty highest-revenue curated rows with director and rating."""
     return reports.bar_top_movies(served_rows(spark, folder))
 
 
@@ -195,42 +206,52 @@ def bar_top_movies_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_by_genre_period_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Base-month revenue per genre item and release year, each film once."""
     return analytics.revenue_by_genre_period(curated_rows(spark, folder))
 
 
 def company_genre_allocation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each production company's base-month budget share across genre items."""
     return analytics.company_genre_allocation(curated_wide(spark, folder))
 
 
 def adjusted_roi_by_director_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Base-month return on investment per director, films with a budget."""
     return analytics.adjusted_roi_by_director(curated_rows(spark, folder))
 
 
 def adjusted_roi_by_lead_star_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Base-month return on investment per lead actor, films with a budget."""
     return analytics.adjusted_roi_by_lead_star(curated_wide(spark, folder))
 
 
 def budget_efficiency_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Nominal revenue per dollar of budget by release year, each film once."""
     return analytics.budget_efficiency_by_year(curated_rows(spark, folder))
 
 
 def approx_revenue_quantiles_by_genre_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count and revenue quartiles per genre item, for box plots."""
     return analytics.approx_revenue_quantiles_by_genre(curated_rows(spark, folder))
 
 
 def approx_distinct_directors_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of distinct directors per release year."""
     return analytics.approx_distinct_directors_by_year(curated_rows(spark, folder))
 
 
 def fit_budget_revenue_trend_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares trend of log revenue on log budget over the scatter points."""
     return analytics.fit_budget_revenue_trend(reports.scatter_budget_vs_revenue(served_rows(spark, folder)))
 
 
 def top_films_adjusted_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty films with the highest base-month revenue, each film once."""
     return analytics.top_films_adjusted(curated_rows(spark, folder))
 
 
 def certificate_mix_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Films per release year and certificate class, with the year's share."""
     return analytics.certificate_mix_by_year(curated_rows(spark, folder))
 
 
@@ -258,20 +279,24 @@ def _films_and_credit_rows(spark: SparkSession, folder: str) -> tuple[DataFrame,
 
 
 def link_rate_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of released catalog films that link to credits, per release year."""
     return link_rate_by_year(*_films_and_credit_rows(spark, folder))
 
 
 def unmatched_released_films_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Released catalog films without any credits record to link to."""
     films, credit_rows = _films_and_credit_rows(spark, folder)
     return unmatched_films(films, credit_rows).select("title", "runtime", "release_date", "revenue")
 
 
 def ambiguous_title_links_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Link keys shared by several films or several credits records."""
     records = cred.link_ready(cred.dedupe_credits(prepared_credits(spark, folder)))
     return ambiguous_links(_films(spark, folder), records)
 
 
 def curation_drop_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows removed by each curation stage, so silent drops become visible."""
     return curation_drop_audit(prepared_catalog(spark, folder), prepared_credits(spark, folder), load_index(spark, folder))
 
 
@@ -291,15 +316,18 @@ def validate_credits_quarantine_job(spark: SparkSession, folder: str) -> DataFra
 
 
 def cast_numeric_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog's numeric text columns as numbers; bad values NULL."""
     return cat.cast_numeric(load_catalog(spark, folder))
 
 
 def rename_columns_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Credits with runtime read as minutes and renamed ``runtime_``."""
     credits = load_credits(spark, folder)
     return credits.withColumn("runtime", parse_runtime("runtime")).withColumnRenamed("runtime", "runtime_")
 
 
 def drop_columns_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog without the columns the curation never uses."""
     return load_catalog(spark, folder).drop(*UNUSED_COLUMNS)
 
 
@@ -315,72 +343,87 @@ def drop_missing_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_runtime_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog records with a positive runtime."""
     parsed = cat.cast_numeric(load_catalog(spark, folder))
     return parsed.where(F.col("runtime") > 0).select("id", "runtime")
 
 
 def filter_title_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog records whose cleaned title is usable."""
     titled = load_catalog(spark, folder).select("id", clean_text("title").alias("title"))
     return titled.where(F.col("title").isNotNull() & (F.length("title") > 0))
 
 
 def filter_released_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog records whose status is exactly ``Released``."""
     return load_catalog(spark, folder).where(F.col("status") == "Released").select("id", "status")
 
 
 def filter_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog records with positive revenue."""
     parsed = cat.cast_numeric(load_catalog(spark, folder))
     return parsed.where(F.col("revenue") > 0).select("id", "revenue")
 
 
 def dedupe_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One catalog record per exact title and runtime, the lowest id."""
     titled = prepared_catalog(spark, folder).select("id", *cat.FILM_COLUMNS).where(F.col("title").isNotNull())
     deduped = cat.dedupe_catalog(titled)
     return deduped.select("title", "runtime", "id", "status", "release_date", "revenue", "budget", "genres")
 
 
 def dedupe_credits_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One credits record per exact title and runtime, by a fixed order."""
     kept = cred.dedupe_credits(prepared_credits(spark, folder))
     return kept.select("movie", "runtime", "director", "genre", "rating", "certificate")
 
 
 def strip_quotes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Credits description and stars with double quotes removed."""
     return cred.strip_quote_columns(load_credits(spark, folder)).select("description", "stars")
 
 
 def explode_genres_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per genre item of every deduplicated credits record."""
     kept = cred.dedupe_credits(prepared_credits(spark, folder))
     return cred.explode_genres(kept).select("movie", F.col("runtime").alias("runtime_"), "genre_new")
 
 
 def clean_catalog_films_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog branch of the curation: released, deduplicated films."""
     return _films(spark, folder)
 
 
 def clean_credits_genres_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The credits branch of the curation: one row per genre item."""
     return cred.genre_rows_from_prepared(prepared_credits(spark, folder))
 
 
 def join_title_runtime_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Film and credits pairs linked on lower-cased title and runtime."""
     films, credit_rows = _films_and_credit_rows(spark, folder)
     return join_title_runtime(films, credit_rows).select("title", "runtime", "movie", "runtime_", "director", "genre_new")
 
 
 def join_monthly_index_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Films with the price index of their release month."""
     films = _films(spark, folder)
     joined = join_monthly_index(films, parse_index(load_index(spark, folder)))
     return joined.select("title", "runtime", "release_month", "CPIAUCSL")
 
 
 def lookup_base_index_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The base month's index value; fails unless exactly one exists."""
     return lookup_base_index(parse_index(load_index(spark, folder)), BASE_MONTH)
 
 
 def inflation_factors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, the multiplier into base-month money."""
     return inflation_factors(parse_index(load_index(spark, folder)), BASE_MONTH)
 
 
 def adjust_inflation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Released films' budget and revenue restated in base-month money."""
     films = _films(spark, folder)
     index = with_factors(parse_index(load_index(spark, folder)), BASE_MONTH)
     adjusted = adjust_inflation(join_monthly_index(films, index))
