@@ -148,7 +148,7 @@ def split_genres_values(spark: SparkSession, folder: str) -> DataFrame:
     return values.select("value", split_items("value").alias("items"))
 
 
-# Reference SQL --------------------------------------------------------------
+# Equivalent SQL ---------------------------------------------------------------
 # DuckDB statements of the rules plain SQL can express exactly, over the raw
 # tables registered under their own names. White space is the Unicode
 # White_Space set plus U+001C..U+001F, spelled out for RE2.

@@ -433,7 +433,7 @@ def adjust_inflation_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# Reference SQL --------------------------------------------------------------
+# Equivalent SQL ---------------------------------------------------------------
 # DuckDB statements of the stages plain SQL can express exactly, over the raw
 # tables registered under their own names. The tests compare each job with
 # its statement.

@@ -1,4 +1,4 @@
-"""Jobs that plain SQL can state exactly, against their DuckDB statements."""
+"""Jobs that plain SQL can state exactly, against their equivalent DuckDB statements."""
 
 from __future__ import annotations
 
@@ -44,7 +44,7 @@ def _duck(folder, sql):
 
 @pytest.mark.parametrize("which", ["odd", "medium"])
 @pytest.mark.parametrize("job, sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, request, which, job, sql):
+def test_job_matches_equivalent_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     expected, columns = _duck(folder, sql)
     actual = job(spark, folder)
