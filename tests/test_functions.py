@@ -36,6 +36,7 @@ def _apply(spark, values, fn, data_type="string"):
     return {r["value"]: r["result"] for r in rows}
 
 
+# Worked cases, made up for the test, including deliberately garbled text.
 CLEAN_TEXT_CASES = {
     'a "big" day': 'a "big" day',
     "CafÃ©": "Café",
@@ -62,6 +63,7 @@ def test_clean_text_cases(spark):
 
 
 def test_clean_name_cases(spark):
+    # Made-up names for the test, some deliberately garbled.
     cases = {
         "['Jean-Luc Roy', 'Bo Kim']": "JeanLuc Roy Bo Kim",
         "J. O'Neil": "J. ONeil",

@@ -71,6 +71,7 @@ def test_drop_missing_and_filter_title(spark, odd):
 
 
 def _index(spark, rows):
+    """A small price index made up for the test."""
     return parse_index(spark.createDataFrame(rows, "observation_date string, CPIAUCSL double"))
 
 
