@@ -8,6 +8,8 @@ same state as one clean run on the current inputs.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,10 +53,19 @@ def csv_export_single_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_export(spark, export_curated(spark, folder))
 
 
+def export_table_name(folder: str) -> str:
+    """Name of the table made from the export of ``folder``'s curated movies.
+
+    The name carries a short key of the input folder, so "create only if
+    absent" applies per dataset and one session can serve several.
+    """
+    return f"{STAGED_TABLE}_{hashlib.sha1(folder.encode('utf-8')).hexdigest()[:10]}"
+
+
 def table_from_csv_job(spark: SparkSession, folder: str) -> DataFrame:
     """Create a table from the export unless a table of that name exists already."""
     path = export_curated(spark, folder)
-    return create_table_if_absent(read_export(spark, path), STAGED_TABLE)
+    return create_table_if_absent(read_export(spark, path), export_table_name(folder))
 
 
 def csv_write_staged_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,9 +90,11 @@ def test_export_replaces_previous_file(spark):
 def test_table_from_csv_keeps_an_existing_table(spark, small):
     first = outputs.table_from_csv_job(spark, small)
     n = first.count()
-    create_table_if_absent(spark.range(1).toDF("other"), outputs.STAGED_TABLE)
-    assert spark.table(outputs.STAGED_TABLE).count() == n
-    assert spark.table(outputs.STAGED_TABLE).columns == list(MOVIES_COLUMNS)
+    name = outputs.export_table_name(small)
+    create_table_if_absent(spark.range(1).toDF("other"), name)
+    assert spark.table(name).count() == n
+    assert spark.table(name).columns == list(MOVIES_COLUMNS)
+    assert outputs.table_from_csv_job(spark, small).count() == n
 
 
 def test_views_are_registered_and_queryable(spark, small):
