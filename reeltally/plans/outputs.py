@@ -13,11 +13,10 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.operators.credits import strip_quote_columns
+from reeltally.operators.catalog import FILM_COLUMNS, prepare_catalog
+from reeltally.operators.credits import genre_rows_from_prepared, strip_quote_columns
 from reeltally.operators.refresh import as_versions, upsert_versions
 from reeltally.plans import reports
-from reeltally.operators.catalog import FILM_COLUMNS, prepare_catalog
-from reeltally.operators.credits import genre_rows_from_prepared
 from reeltally.plans.curation import curate_movies, refresh_curated, serve_movies
 from reeltally.plans.jobs import SERVED_TABLE, curated_rows, prepared_catalog, prepared_credits
 from reeltally.schemas import CATALOG_COLUMNS, CREDITS_COLUMNS, MOVIES_SCHEMA
