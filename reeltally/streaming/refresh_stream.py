@@ -14,10 +14,12 @@ starts clean. Late rows (``ingested_at`` long after ``snapshot_ts``) are never
 dropped: no watermark discards them, and the merges order versions by
 ``snapshot_ts``, not by arrival.
 
-Targets are rewritten whole per batch (plain file I/O, no recomputation):
-the curated table recomputes only the link keys a batch touches and cleans
-only the records it changed. On a very large catalog a table format with
-row-level MERGE would also let a batch rewrite only the files it touches.
+The newest-version table is merge-on-read: a batch appends only its own
+newest version per id, and readers resolve the newest version over the base
+and all batch logs. The curated table keeps one full state folder per batch,
+but a batch recomputes only the link keys it touches and cleans only the
+records it changed. A table format with row-level MERGE would let those
+batches rewrite only the files they touch.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ from pyspark.sql import types as T
 from reeltally.operators import catalog as cat
 from reeltally.operators import credits as cred
 from reeltally.operators.quality import catalog_problems
-from reeltally.operators.refresh import as_versions, upsert_versions
+from reeltally.operators.refresh import as_versions, latest_versions, upsert_versions
 from reeltally.plans.curation import refresh_curated
 from reeltally.schemas import CATALOG_COLUMNS, CATALOG_TEXT_COLUMNS, MOVIES_COLUMNS
 from reeltally.sources.raw import REFRESH_TABLE, load_catalog, load_index
@@ -106,11 +108,20 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def _merge_step(spark: SparkSession, versions: BatchFolders, base: DataFrame, batch: DataFrame, batch_id: int) -> None:
+    """Write batch ``batch_id``'s full table: the previous batch's table merged with ``batch``."""
     previous = versions.latest(before=batch_id)
     current = spark.read.parquet(previous) if previous else base
     versions.write(upsert_versions(current, batch), batch_id)
 
 
+def newest_versions(spark: SparkSession, seed: DataFrame, log: BatchFolders) -> DataFrame:
+    """The table: newest version per id over ``seed`` and every batch log, merged on read."""
+    paths = log.all_paths()
+    if not paths:
+        return latest_versions(seed)
+    return upsert_versions(seed, spark.read.parquet(*paths))
+
+
 def latest_catalog_stream(
     spark: SparkSession,
     feed_folder: str,
@@ -120,20 +131,22 @@ def latest_catalog_stream(
 ) -> DataFrame:
     """Stream the feed into a table of the newest version per film id.
 
-    ``base`` optionally seeds the table with catalog rows (as versions with
-    a NULL ``snapshot_ts``); without it the table holds feed rows only.
-    Returns the table after all available feed files are processed.
+    Each batch appends only its own newest version per id to a batch log
+    (work and storage proportional to the batch, not the table); the table
+    is the newest version per id over ``base`` and all logs, merged on read
+    with the same partial-aggregate dedupe as the batch merge. ``base``
+    optionally seeds the table with catalog rows (versions with a NULL
+    ``snapshot_ts``); without it the table holds feed rows only.
     """
     root = state_dir(spark, job, feed_folder)
-    versions = BatchFolders(spark, f"{root}/versions")
+    log = BatchFolders(spark, f"{root}/log")
     seed = base if base is not None else spark.createDataFrame([], FEED_SCHEMA).drop("ingested_at")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _merge_step(spark, versions, seed, batch, batch_id)
+        log.write(latest_versions(batch.select(*CATALOG_COLUMNS, "snapshot_ts")), batch_id)
 
     _run(read_feed(spark, feed_folder, max_files_per_trigger=max_files_per_trigger), handle, f"{root}/checkpoint")
-    latest = versions.latest()
-    return spark.read.parquet(latest) if latest else seed
+    return newest_versions(spark, seed, log)
 
 
 def stream_catalog_latest_job(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -185,20 +198,20 @@ def stream_refresh_counts_by_day_job(spark: SparkSession, folder: str, max_files
 def stream_refresh_quarantine_job(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Validate streamed feed rows: problems to a quarantine, the rest merged.
 
-    Rows without problems are merged into the newest-version table (seeded
-    with the base catalog); rows with problems are written to the quarantine
-    with their reason codes. Returns the quarantine.
+    Rows with problems are written to the quarantine with their reason
+    codes; rows without problems go to the batch log that the merge reads
+    (see :func:`merged_after_quarantine`). Returns the quarantine.
     """
     root = state_dir(spark, "refresh_quarantine", folder)
     quarantine = BatchFolders(spark, f"{root}/quarantine")
-    versions = BatchFolders(spark, f"{root}/versions")
-    base = as_versions(load_catalog(spark, folder))
+    passed = BatchFolders(spark, f"{root}/passed")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("reasons", catalog_problems(batch)).persist()
         try:
             quarantine.write(tagged.where(F.size("reasons") > 0).select("id", "snapshot_ts", "title", "reasons"), batch_id)
-            _merge_step(spark, versions, base, tagged.where(F.size("reasons") == 0).drop("reasons"), batch_id)
+            clean = tagged.where(F.size("reasons") == 0).select(*CATALOG_COLUMNS, "snapshot_ts")
+            passed.write(latest_versions(clean), batch_id)
         finally:
             tagged.unpersist()
 
@@ -208,6 +221,12 @@ def stream_refresh_quarantine_job(spark: SparkSession, folder: str, max_files_pe
     return spark.read.parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
+def merged_after_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog merged with the feed rows that passed validation, newest version per id."""
+    root = state_dir(spark, "refresh_quarantine", folder)
+    return newest_versions(spark, as_versions(load_catalog(spark, folder)), BatchFolders(spark, f"{root}/passed"))
+
+
 def stream_curated_movies_job(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the curated movies current while the refresh feed streams in.
 

@@ -124,3 +124,15 @@ def test_stream_curated_equals_incremental(spark, feed_folder, odd):
     merged = [{k: v for k, v in r.items() if k != "snapshot_ts"} for r in merged]
     expected = brute.curate_records(merged, brute.records(f"{odd}/film_credits.parquet"), brute.records(f"{odd}/cpi_monthly.parquet"))
     assert_same_bag(actual, expected, list(MOVIES_COLUMNS))
+
+
+def test_stream_quarantine_passes_the_rest_to_the_merge(spark, feed_folder, odd):
+    folder, chunks = feed_folder
+    _land(folder, chunks, range(4))
+    refresh_stream.stream_refresh_quarantine_job(spark, folder, max_files_per_trigger=2).collect()
+    passed, quarantined = quarantine_catalog(load_refresh(spark, odd))
+    assert quarantined.count() > 0
+    passed_rows = [r.asDict() for r in passed.collect()]
+    expected = _py_ts(brute.merge_feed(brute.records(f"{odd}/film_catalog.parquet"), passed_rows))
+    actual = refresh_stream.merged_after_quarantine(spark, folder).collect()
+    assert_same_bag(actual, expected, MERGED_COLUMNS)
