@@ -107,13 +107,6 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _merge_step(spark: SparkSession, versions: BatchFolders, base: DataFrame, batch: DataFrame, batch_id: int) -> None:
-    """Write batch ``batch_id``'s full table: the previous batch's table merged with ``batch``."""
-    previous = versions.latest(before=batch_id)
-    current = spark.read.parquet(previous) if previous else base
-    versions.write(upsert_versions(current, batch), batch_id)
-
-
 def newest_versions(spark: SparkSession, seed: DataFrame, log: BatchFolders) -> DataFrame:
     """The table: newest version per id over ``seed`` and every batch log, merged on read."""
     paths = log.all_paths()
