@@ -2,11 +2,12 @@
 
 The feed is a folder that record files land in; a stream reads it with a
 declared schema, in micro-batches. Each job writes per batch through
-``foreachBatch`` to folders named after the batch id, and a batch always
-rebuilds its folder from the folder of the batch before it. A batch that is
-replayed after a stop (Spark replays the last uncommitted batch on restart)
-therefore rewrites exactly the same files, and the query checkpoint records
-which files have been read: no row is lost or applied twice.
+``foreachBatch`` to folders named after the batch id, and what a batch
+writes depends only on its own rows and on the folders of earlier batches.
+A batch that is replayed after a stop (Spark replays the last uncommitted
+batch on restart) therefore rewrites exactly the same files, and the query
+checkpoint records which files have been read: no row is lost or applied
+twice.
 
 State lives under the shared work folder, keyed by the feed folder, so a rerun
 against the same feed resumes from its saved progress and a different feed
