@@ -143,5 +143,5 @@ def refresh_curated(
     credit_on_key = (F.col("movie_lower") == F.col("k_title")) & (F.col("runtime_") == F.col("k_runtime"))
     credits_for_keys = credit_rows.join(key_cols, credit_on_key, "left_semi")
     recomputed = link_and_adjust(films, credits_for_keys, index_raw).select(*MOVIES_COLUMNS)
-    kept = curated.join(keys, ["title_lower", "runtime"], "left_anti")
+    kept = curated.join(keys, ["title_lower", "runtime"], "left_anti").select(*MOVIES_COLUMNS)
     return next_prepared, kept.unionByName(recomputed)

@@ -173,8 +173,13 @@ def upsert_catalog_table(spark: SparkSession, folder: str, table: str = MERGED_C
 
 
 def upsert_catalog_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The catalog with the refresh feed merged in: one row per id, newest version."""
-    return upsert_catalog_table(spark, folder).select(*CATALOG_COLUMNS, "snapshot_ts")
+    """The catalog with the refresh feed merged in: one row per id, newest version.
+
+    ``snapshot_ts`` is reported as a session-time-zone timestamp (the feed's
+    zone-less wall clock read in the session's zone).
+    """
+    merged = upsert_catalog_table(spark, folder)
+    return merged.select(*CATALOG_COLUMNS, F.col("snapshot_ts").cast("timestamp").alias("snapshot_ts"))
 
 
 def refresh_movies_incremental_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -146,7 +146,7 @@ def latest_catalog_stream(
 def stream_catalog_latest_job(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Newest record version per film id of the streamed refresh feed."""
     latest = latest_catalog_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
-    return latest.select(*CATALOG_COLUMNS, "snapshot_ts")
+    return latest.select(*CATALOG_COLUMNS, F.col("snapshot_ts").cast("timestamp").alias("snapshot_ts"))
 
 
 def refresh_counts(parts: DataFrame) -> DataFrame:
@@ -212,7 +212,8 @@ def stream_refresh_quarantine_job(spark: SparkSession, folder: str, max_files_pe
     _run(read_feed(spark, folder, max_files_per_trigger=max_files_per_trigger), handle, f"{root}/checkpoint")
     paths = quarantine.all_paths()
     schema = "id bigint, snapshot_ts timestamp_ntz, title string, reasons array<string>"
-    return spark.read.parquet(*paths) if paths else spark.createDataFrame([], schema)
+    rows = spark.read.parquet(*paths) if paths else spark.createDataFrame([], schema)
+    return rows.withColumn("snapshot_ts", F.col("snapshot_ts").cast("timestamp"))
 
 
 def merged_after_quarantine(spark: SparkSession, folder: str) -> DataFrame:

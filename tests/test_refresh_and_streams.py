@@ -136,3 +136,7 @@ def test_stream_quarantine_passes_the_rest_to_the_merge(spark, feed_folder, odd)
     expected = _py_ts(brute.merge_feed(brute.records(f"{odd}/film_catalog.parquet"), passed_rows))
     actual = refresh_stream.merged_after_quarantine(spark, folder).collect()
     assert_same_bag(actual, expected, MERGED_COLUMNS)
+
+
+def test_refreshed_curated_rows_keep_the_column_order(spark, odd):
+    assert outputs.refresh_movies_incremental_job(spark, odd).columns == list(MOVIES_COLUMNS)
