@@ -14,6 +14,7 @@ from reeltally.functions import (
     clean_name,
     clean_text,
     keep_name_chars,
+    lower_key,
     map_certificate,
     null_tokens,
     parse_date,
@@ -135,7 +136,7 @@ def _distinct_text(folders):
             for c in cols:
                 values.update(v for v in frame[c].dropna().unique())
     # Made-up edge values for the test: control characters, separators, odd spacing.
-    values.update(["\x1c", "　x　", "Ã", "Ã©Ã©", " ", "x ", "ﬁlm", "Ã¯Â¬Â\x81"])
+    values.update(["\x1c", "　x　", "Ã", "Ã©Ã©", " ", "x ", "ﬁlm", "Ã¯Â¬Â\x81", "İstanbul", "ΟΔΟΣ ΣΑΣ", "ẞ", "Σ"])
     return sorted(values)
 
 
@@ -157,6 +158,7 @@ def all_values(odd, medium):
         (parse_runtime, brute.parse_runtime),
         (parse_date, brute.parse_date),
         (map_certificate, brute.map_certificate),
+        (lower_key, str.lower),
     ],
 )
 def test_rules_match_brute_force_on_every_input_value(spark, all_values, spark_fn, brute_fn):
