@@ -103,12 +103,15 @@ def write_partitioned_movies(curated: DataFrame, path: str) -> None:
     samples the data to cut balanced ranges, so a busy year is split over
     several tasks, each task holds a contiguous run of years and writes only
     a few year folders, and adaptive execution merges ranges that come out
-    small. The output replaces what was at ``path``.
+    small. The output replaces what was at ``path`` as a whole (static
+    overwrite, whatever the session's default), so no year folder of an
+    earlier run survives.
     """
     with_year = curated.withColumn("release_year", F.year("release_date"))
     (
         with_year.repartitionByRange("release_year", "title_lower", "runtime")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("release_year")
         .parquet(path)
     )
