@@ -29,8 +29,11 @@ def table_location(spark: SparkSession, name: str) -> str:
 
 
 def ensure_namespace(spark: SparkSession, name: str) -> None:
+    """Create the database of a qualified table name, under the shared work folder."""
     if "." in name:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+        database = name.split(".")[0]
+        location = work_dir(spark, "databases", database)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
 
 
 def save_table(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
