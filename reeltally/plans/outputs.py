@@ -22,7 +22,13 @@ from reeltally.plans.jobs import SERVED_TABLE, curated_rows, prepared_catalog, p
 from reeltally.schemas import CATALOG_COLUMNS, CREDITS_COLUMNS, MOVIES_SCHEMA
 from reeltally.sources.csv import cast_by_name, export_single_csv, read_csv_text, write_csv
 from reeltally.sources.raw import load_catalog, load_credits, load_index, load_refresh
-from reeltally.sources.tables import create_table_if_absent, replace_table_version, save_table, table_property
+from reeltally.sources.tables import (
+    BASE_PROPERTY,
+    create_table_if_absent,
+    replace_table_version,
+    save_table,
+    table_property,
+)
 from reeltally.sources.workspace import work_dir
 
 EXPORT_FILE = "movies.csv"
@@ -168,11 +174,11 @@ def upsert_catalog_table(spark: SparkSession, folder: str, table: str = MERGED_C
     Applying the same feed again leaves the contents unchanged.
     """
     feed = load_refresh(spark, folder)
-    if table_property(spark, table, "reeltally.base") != folder:
+    if table_property(spark, table, BASE_PROPERTY) != folder:
         current = as_versions(load_catalog(spark, folder))
     else:
         current = spark.table(table)
-    return replace_table_version(upsert_versions(current, feed), table, {"reeltally.base": folder})
+    return replace_table_version(upsert_versions(current, feed), table, {BASE_PROPERTY: folder})
 
 
 def upsert_catalog_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
