@@ -51,15 +51,19 @@ def _executive_summary(served: DataFrame, revenue: str, budget: str) -> DataFram
     rows = _earning(served).select(
         year_key("release_date").alias("year"), "genres", revenue, budget, "rating"
     )
-    measures = _summary_measures(revenue, budget)
-    # Year-and-genres and year levels in one Expand + aggregate; the grand
-    # total is its own global aggregate so that empty input still yields the
-    # one total row.
-    levels = rows.groupingSets([["year", "genres"], ["year"]], "year", "genres").agg(*measures)
-    total = rows.agg(*measures).select(
-        F.lit(None).cast("bigint").alias("year"), F.lit(None).cast("string").alias("genres"), "*"
+    # All three levels in one pass: Expand + partial aggregate + one shuffle.
+    rolled = rows.rollup("year", "genres").agg(*_summary_measures(revenue, budget))
+    # A rollup of empty input has no grand-total row; the summary still owes
+    # one (count 0, NULL measures). Emptiness comes from a bare row count,
+    # which reads only the revenue column.
+    empty = rows.agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") == 0)
+    fallback = empty.select(
+        F.lit(None).cast("bigint").alias("year"),
+        F.lit(None).cast("string").alias("genres"),
+        F.lit(0).cast("bigint").alias("movie_count"),
+        *[F.lit(None).cast("double").alias(c) for c in SUMMARY_COLUMNS[3:]],
     )
-    return levels.select(*SUMMARY_COLUMNS).unionByName(total.select(*SUMMARY_COLUMNS))
+    return rolled.select(*SUMMARY_COLUMNS).unionByName(fallback)
 
 
 def measures_executive_summary(served: DataFrame) -> DataFrame:
