@@ -109,8 +109,10 @@ def company_genre_allocation(curated_with_companies: DataFrame) -> DataFrame:
     # The company total is an aggregate joined back on the company, not a
     # window over it: a company holding a large share of films is reduced
     # map-side instead of being sorted whole in one task.
+    # It starts from the (company, genre, film) rows already reduced above,
+    # whose shuffle Spark reuses, instead of exploding the curated rows again.
     per_company = (
-        _once_per_film(rows, ["company"], ("budget_adjusted_cpi",))
+        _once_per_film(pairs, ["company"], ("budget_adjusted_cpi",))
         .groupBy("company")
         .agg(F.sum("budget_adjusted_cpi").alias("_company_total"))
     )
@@ -209,14 +211,15 @@ def certificate_mix_by_year(curated: DataFrame) -> DataFrame:
     credits records disagree on the class.
     """
     rows = curated.withColumn("release_year", F.year("release_date"))
-    per_class = (
-        rows.select("release_year", "certificate", *FILM_KEY)
-        .distinct()
-        .groupBy("release_year", "certificate")
-        .agg(F.count(F.lit(1)).alias("films"))
-    )
+    film_classes = rows.select("release_year", "certificate", *FILM_KEY).distinct()
+    per_class = film_classes.groupBy("release_year", "certificate").agg(F.count(F.lit(1)).alias("films"))
+    # Year totals come from the same distinct rows, so the curated rows are
+    # scanned once and the distinct step's shuffle is reused.
     per_year = (
-        rows.select("release_year", *FILM_KEY).distinct().groupBy("release_year").agg(F.count(F.lit(1)).alias("_year_films"))
+        film_classes.select("release_year", *FILM_KEY)
+        .distinct()
+        .groupBy("release_year")
+        .agg(F.count(F.lit(1)).alias("_year_films"))
     )
     return (
         per_class.join(per_year, "release_year")
