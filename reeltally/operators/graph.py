@@ -10,8 +10,8 @@ cuts the lineage, which matters twice here: a lost executor costs at most one
 round, and the logical plan stays small (a round reads the previous edge list
 several times, so an uncut plan would grow geometrically).
 
-Node labels are the names themselves, and a component is labelled by its
-smallest name in code-point order (Spark's string order).
+A component is labelled by its smallest name in code-point order (Spark's
+string order).
 """
 
 from __future__ import annotations
@@ -80,9 +80,26 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
 
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst``
     columns naming nodes. Returns ``node``, ``component``, ``component_size``.
+
+    The rounds run on 64-bit ids rather than on the names, which keeps every
+    round's shuffles small; the ids are unique (not dense) and checkpointed
+    once, so they stay the same when a stage is recomputed. Each component's
+    label, its smallest name, is resolved by one aggregate at the end.
     """
     checkpoint_dir(edges.sparkSession)
-    current = _canonical(edges).checkpoint()
+    names = (
+        nodes.select("node")
+        .unionByName(edges.select(F.col("src").alias("node")))
+        .unionByName(edges.select(F.col("dst").alias("node")))
+        .distinct()
+        .withColumn("vid", F.monotonically_increasing_id())
+        .checkpoint()
+    )
+    by_src = names.select(F.col("node").alias("src"), F.col("vid").alias("s"))
+    by_dst = names.select(F.col("node").alias("dst"), F.col("vid").alias("d"))
+    id_edges = edges.join(by_src, "src").join(by_dst, "dst").select(F.col("s").alias("src"), F.col("d").alias("dst"))
+
+    current = _canonical(id_edges).checkpoint()
     for _ in range(max_rounds):
         if _is_star_forest(current):
             break
@@ -90,13 +107,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
-    # After convergence every component is a star around its smallest node.
-    parent = current.groupBy("src").agg(F.min("dst").alias("component"))
-    labelled = (
-        nodes.select("node")
-        .distinct()
-        .join(parent.withColumnRenamed("src", "node"), "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
+    # After convergence every component is a star around one id: its centre.
+    centre = current.groupBy("src").agg(F.min("dst").alias("centre"))
+    members = (
+        names.join(centre.withColumnRenamed("src", "vid"), "vid", "left")
+        .withColumn("centre", F.coalesce("centre", "vid"))
+    )
+    labels = members.groupBy("centre").agg(
+        F.min("node").alias("component"), F.count(F.lit(1)).alias("component_size")
+    )
+    requested = nodes.select("node").distinct()
+    return (
+        members.join(labels, "centre")
+        .join(requested, "node", "left_semi")
+        .select("node", "component", "component_size")
     )
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return labelled.join(sizes, "component").select("node", "component", "component_size")
