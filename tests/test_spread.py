@@ -1,0 +1,19 @@
+"""Scans are spread over the cores only when they come as too few partitions."""
+
+from __future__ import annotations
+
+from reeltally.sources.raw import spread_for_cpu
+
+
+def test_single_partition_input_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(1000).coalesce(1)
+    spread = spread_for_cpu(narrow)
+    assert spread.rdd.getNumPartitions() == cores
+    assert sorted(r.id for r in spread.collect()) == list(range(1000))
+
+
+def test_parallel_input_is_left_alone(spark):
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(1000).repartition(cores * 2)
+    assert spread_for_cpu(wide) is wide
