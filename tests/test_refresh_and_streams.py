@@ -140,3 +140,14 @@ def test_stream_quarantine_passes_the_rest_to_the_merge(spark, feed_folder, odd)
 
 def test_refreshed_curated_rows_keep_the_column_order(spark, odd):
     assert outputs.refresh_movies_incremental_job(spark, odd).columns == list(MOVIES_COLUMNS)
+
+
+def test_replayed_batch_rewrites_its_own_folder(spark):
+    root = tempfile.mkdtemp(prefix="batches-")
+    folders = refresh_stream.BatchFolders(spark, root)
+    folders.write(spark.range(3).toDF("id"), 0)
+    folders.write(spark.range(5).toDF("id"), 1)
+    folders.write(spark.range(5).toDF("id"), 1)  # the same batch, replayed after a stop
+    assert folders.all_paths() == [folders.path(0), folders.path(1)]
+    assert folders.latest(before=1) == folders.path(0)
+    assert spark.read.parquet(folders.latest()).count() == 5
