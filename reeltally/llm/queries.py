@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.llm import language_id, merge_queue, token_counts, token_files
+from reeltally.llm import language_id, merge_queue, quality, token_counts, token_files
 from reeltally.llm.storage import new_folder, send_package
 
 END_OF_DOCUMENT = 1
@@ -73,3 +73,10 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         _sha256(F.col("decoded")).alias("decoded_sha256"),
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by its text statistics."""
+    return quality.quality_report(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
+    )
