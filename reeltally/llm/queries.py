@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.llm import language_id, merge_queue, quality, token_counts, token_files
+from reeltally.llm import language_id, merge_queue, private_data, quality, token_counts, token_files
 from reeltally.llm.storage import new_folder, send_package
 
 END_OF_DOCUMENT = 1
@@ -80,3 +80,16 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_report(_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
     )
+
+
+def private_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Find personal data in every document: counts by kind, a digest of the pattern spans, and all spans."""
+    marked = private_data.mark_private(_table(spark, folder, "documents").select("doc_id", "text"), ["doc_id"])
+    of_kind = lambda number: F.filter("spans", lambda s: s["kind"] == number)
+    patterns = F.filter("spans", lambda s: s["kind"] < private_data.KINDS.index("term"))
+    return marked.select(
+        "doc.doc_id",
+        *(F.size(of_kind(k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(private_data.PATTERNS)),
+        _sha256(private_data.span_list(patterns)).alias("base_sha256"),
+        private_data.span_list(F.col("spans")).alias("spans"),
+    )
