@@ -4,7 +4,10 @@ Components are found with the alternating large-star / small-star rounds of
 Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014).
 Every round is a pair of DataFrame aggregates and joins over the edge list,
 so the work is spread over the cluster by node; no neighbourhood is ever
-collected into one task. Convergence takes O(log^2 n) rounds. Each round's
+collected into one task. Each aggregate is checkpointed before it is joined:
+both sides of the join are then plain shuffles, which adaptive execution
+splits where one node, such as the centre of a large component, has most of
+the edges. Convergence takes O(log^2 n) rounds. Each round's
 edge list is checkpointed to the session's (shared) checkpoint folder. That
 cuts the lineage, which matters twice here: a lost executor costs at most one
 round, and the logical plan stays small (a round reads the previous edge list
@@ -21,8 +24,6 @@ from pyspark.sql import functions as F
 
 from reeltally.sources.workspace import checkpoint_dir
 
-MAX_ROUNDS = 200
-
 
 def _both_directions(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -35,7 +36,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     harmless here and removed by the small-star step.
     """
     both = _both_directions(edges)
-    smallest = both.groupBy("src").agg(F.min("dst").alias("m")).withColumn("m", F.least("m", "src"))
+    smallest = both.groupBy("src").agg(F.min("dst").alias("m")).withColumn("m", F.least("m", "src")).checkpoint()
     return (
         both.where(F.col("dst") > F.col("src"))
         .join(smallest, "src")
@@ -49,7 +50,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     The output is distinct (larger, smaller) pairs without self-loops.
     """
     both = _both_directions(edges).where(F.col("dst") < F.col("src"))
-    smallest = both.groupBy("src").agg(F.min("dst").alias("m"))
+    smallest = both.groupBy("src").agg(F.min("dst").alias("m")).checkpoint()
     neighbours = both.join(smallest, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
     centres = smallest.select("src", F.col("m").alias("dst"))
     return neighbours.unionByName(centres).where(F.col("src") != F.col("dst")).distinct()
@@ -75,7 +76,22 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return edges.join(parents, "src", "left_semi").isEmpty()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def star_forest(edges: DataFrame) -> DataFrame:
+    """Reduce an undirected edge list to one star per component.
+
+    ``edges`` has ``src`` and ``dst`` columns of one orderable type. Returns
+    a (``src``, ``dst``) row for every node but the smallest of its
+    component, which is ``dst``. Nodes without an edge to another do not
+    appear. The rounds always end: each one lowers the sum of neighbours.
+    """
+    checkpoint_dir(edges.sparkSession)
+    current = _canonical(edges).checkpoint()
+    while not _is_star_forest(current):
+        current = _small_star(_large_star(current)).checkpoint()
+    return current
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component, and count sizes.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst``
@@ -99,22 +115,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     by_dst = names.select(F.col("node").alias("dst"), F.col("vid").alias("d"))
     id_edges = edges.join(by_src, "src").join(by_dst, "dst").select(F.col("s").alias("src"), F.col("d").alias("dst"))
 
-    current = _canonical(id_edges).checkpoint()
-    for _ in range(max_rounds):
-        if _is_star_forest(current):
-            break
-        current = _small_star(_large_star(current)).checkpoint()
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-    # After convergence every component is a star around one id: its centre.
-    centre = current.groupBy("src").agg(F.min("dst").alias("centre"))
-    members = (
-        names.join(centre.withColumnRenamed("src", "vid"), "vid", "left")
-        .withColumn("centre", F.coalesce("centre", "vid"))
-    )
-    labels = members.groupBy("centre").agg(
-        F.min("node").alias("component"), F.count(F.lit(1)).alias("component_size")
+    centre = star_forest(id_edges).select(F.col("src").alias("vid"), F.col("dst").alias("centre"))
+    members = names.join(centre, "vid", "left").withColumn("centre", F.coalesce("centre", "vid"))
+    labels = (
+        members.groupBy("centre")
+        .agg(F.min("node").alias("component"), F.count(F.lit(1)).alias("component_size"))
+        .checkpoint()
     )
     requested = nodes.select("node").distinct()
     return (
