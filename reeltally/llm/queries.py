@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.llm import language_id, merge_queue, private_data, quality, token_counts, token_files
+from reeltally.llm import language_id, merge_queue, near_duplicates, private_data, quality, token_counts, token_files
 from reeltally.llm.storage import new_folder, send_package
 
 END_OF_DOCUMENT = 1
@@ -93,3 +93,9 @@ def private_data_report(spark: SparkSession, folder: str) -> DataFrame:
         _sha256(private_data.span_list(patterns)).alias("base_sha256"),
         private_data.span_list(F.col("spans")).alias("spans"),
     )
+
+
+def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document its group of near duplicates, and keep the group's first."""
+    groups = near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
