@@ -20,10 +20,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.storage import written
+from reeltally.llm.storage import key_columns, written
 from reeltally.llm.words import LOWER_ASCII, chain, mix, slices, split_words, word_hashes
 from reeltally.operators.graph import star_forest
 
@@ -130,11 +130,6 @@ def _unsettled_pairs(buckets: DataFrame) -> DataFrame:
     )
 
 
-def _key_columns() -> list[Column]:
-    """Two never-null columns that tell documents apart by id and text."""
-    return [F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash")]
-
-
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Group documents that are linked, directly or through others, by similar texts.
 
@@ -144,7 +139,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     A text without words, or null, is a group of its own. Repeated rows are
     duplicates of each other like any equal texts. Null ids sort after others.
     """
-    texts = docs.select("doc_id", "text", *_key_columns())
+    texts = docs.select("doc_id", "text", *key_columns())
     id_type = docs.schema["doc_id"].dataType.simpleString()
     signatures = written(
         texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
@@ -189,6 +184,6 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     Rows that repeat both the id and the text of that document also go.
     """
     kept = near_duplicate_groups(docs).where("first").select("id_hash", "text_hash")
-    packed = docs.select(F.struct("*").alias("doc"), *_key_columns())
+    packed = docs.select(F.struct("*").alias("doc"), *key_columns())
     keys = ["id_hash", "text_hash"]
     return packed.join(kept, keys).dropDuplicates(keys).select("doc.*")

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.llm import language_id, merge_queue, near_duplicates, private_data, quality, token_counts, token_files
+from reeltally.llm import language_id, merge_queue, near_duplicates, phrase_index, private_data, quality, token_counts, token_files
 from reeltally.llm.storage import new_folder, send_package
 
 END_OF_DOCUMENT = 1
@@ -99,3 +99,14 @@ def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document its group of near duplicates, and keep the group's first."""
     groups = near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"))
     return groups.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure how many words of every document come from the benchmark's items, and which items."""
+    found = phrase_index.with_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        _sha256(F.array_join("item_ids", ",")).alias("items_sha256"),
+        "contaminated",
+    )

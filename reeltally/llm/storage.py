@@ -9,7 +9,8 @@ from functools import lru_cache
 from pathlib import Path
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import reeltally
 
@@ -38,6 +39,11 @@ def written(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 
+def key_columns() -> list[Column]:
+    """Two never-null columns that tell documents apart by id and text."""
+    return [F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash")]
+
+
 @lru_cache(maxsize=None)
 def _send_package(application: str) -> None:
     archive = shutil.make_archive(
