@@ -14,8 +14,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.llm import language_id, merge_queue, near_duplicates, phrase_index, private_data, quality, token_counts, token_files
+from reeltally.llm import language_id, merge_queue, near_duplicates, phrase_index, private_data, quality, token_counts, token_files, url_rules
 from reeltally.llm.storage import new_folder, send_package
+from reeltally.llm.url_rules import Rule
 
 END_OF_DOCUMENT = 1
 TOKEN_LIMIT = 512
@@ -110,3 +111,17 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
         _sha256(F.array_join("item_ids", ",")).alias("items_sha256"),
         "contaminated",
     )
+
+
+URL_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its URL: by the given rules, else by rules mined from their verdicts."""
+    return url_rules.judge_urls(_table(spark, folder, "pages"), URL_RULES)

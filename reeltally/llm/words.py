@@ -85,14 +85,24 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def chain(values: np.ndarray, length: int) -> np.ndarray:
-    """A hash of every ``length`` consecutive values, in their order."""
+    """A hash of every ``length`` consecutive values, in their order.
+
+    Hashes of 1, 2, 4, ... values are built from each other, and those that
+    add up to the length are combined.
+    """
     count = len(values) - length + 1
     if count <= 0:
         return np.empty(0, np.uint64)
-    total = np.zeros(count, np.uint64)
-    for k in range(length):
-        total = mix(total * np.uint64(3) + values[k : k + count])
-    return total
+    total, done, size = None, 0, 1
+    while True:
+        if length & size:
+            part = values[done : done + count]
+            total = part if total is None else mix(total * np.uint64(3) + part)
+            done += size
+        if done == length:
+            return total
+        values = mix(values[:-size] * np.uint64(3) + values[size:])
+        size *= 2
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
