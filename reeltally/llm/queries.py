@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.llm import language_id, merge_queue, near_duplicates, phrase_index, private_data, quality, token_counts, token_files, url_rules
+from reeltally.llm import language_id, merge_queue, near_duplicates, phrase_index, private_data, quality, repeated_passages, token_counts, token_files, url_rules
 from reeltally.llm.storage import new_folder, send_package
 from reeltally.llm.url_rules import Rule
 
@@ -125,3 +125,10 @@ URL_RULES = (
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by its URL: by the given rules, else by rules mined from their verdicts."""
     return url_rules.judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove from every document the passages that stand earlier in the corpus."""
+    found = repeated_passages.repeated_passages(_table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0), lambda n, r: n + r["stop"] - r["start"])
+    return found.select("doc_id", "n_words", removed.cast("long").alias("n_removed"), "kept_sha256")
