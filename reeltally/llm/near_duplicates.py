@@ -31,7 +31,7 @@ SHINGLE = 4
 MIN_SIMILARITY_PERCENT = 80
 BANDS = 40
 ROWS = 5  # two sets with similarity 0.8 share none of the bands in about 1 of 8 million cases
-CHUNK = 4096
+CHUNK = 1024
 
 
 def second_permutation(values: np.ndarray) -> np.ndarray:

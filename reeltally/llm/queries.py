@@ -8,9 +8,7 @@ folder that the environment variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
-import zlib
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,11 +33,6 @@ def _sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
-@F.pandas_udf("long")
-def _crc32(values: pd.Series) -> pd.Series:
-    return values.map(zlib.crc32)
-
-
 def token_file_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as token files, then report each document's place and checksum from them."""
     target = new_folder(spark, "tokens")
@@ -47,7 +40,7 @@ def token_file_report(spark: SparkSession, folder: str) -> DataFrame:
         _table(spark, folder, "documents"), target, _tokenizer("word_bpe_49k.json"), END_OF_DOCUMENT
     )
     return token_files.read_token_files(spark, target).select(
-        "doc_id", "start", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), _crc32("token_ids").alias("ids_crc32")
+        "doc_id", "start", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), F.crc32("token_ids").alias("ids_crc32")
     )
 
 

@@ -115,34 +115,45 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 class WordIds:
     """Token ids of words, found once per distinct word and kept for later batches.
 
-    ``encode`` maps a list of words to a list of id sequences. The store
-    starts afresh beyond ``max_words`` entries, which costs time, not results.
+    ``encode`` maps a list of words to a list of id sequences. Words are told
+    apart by 64-bit hashes, which takes a small part of the memory that the
+    words would. The store starts afresh beyond ``max_words`` entries; that
+    costs time, not results.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], max_words: int = 600_000):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], max_words: int = 3_000_000):
         self._encode = encode
         self._max_words = max_words
         self._clear()
 
     def _clear(self) -> None:
-        self._rows: dict[str, int] = {}
-        self._flat = np.empty(0, np.uint32)
+        self._hashes = np.empty(0, np.uint64)  # in ascending order, as are the next two
+        self._starts = np.empty(0, np.int64)
         self._lengths = np.empty(0, np.int64)
+        self._ids = np.empty(0, np.uint32)
+
+    def _add(self, hashes: np.ndarray, words: list[str]) -> None:
+        found = self._encode(words)
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        starts = len(self._ids) + np.cumsum(lengths) - lengths
+        self._ids = np.concatenate([self._ids, np.fromiter((i for ids in found for i in ids), np.uint32)])
+        hashes = np.concatenate([self._hashes, hashes])
+        order = np.argsort(hashes, kind="stable")
+        self._hashes = hashes[order]
+        self._starts = np.concatenate([self._starts, starts])[order]
+        self._lengths = np.concatenate([self._lengths, lengths])[order]
 
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text's ids."""
         codes, words, bounds = split_words(column)
-        words = words.to_pylist()
-        if len(self._rows) > self._max_words:
+        if len(self._hashes) > self._max_words:
             self._clear()
-        new = [w for w in words if w not in self._rows]
-        if new:
-            found = self._encode(new)
-            self._rows.update(zip(new, range(len(self._rows), len(self._rows) + len(new))))
-            self._lengths = np.concatenate([self._lengths, np.fromiter(map(len, found), np.int64, len(found))])
-            self._flat = np.concatenate([self._flat, np.fromiter((i for ids in found for i in ids), np.uint32)])
-        rows = np.fromiter(map(self._rows.__getitem__, words), np.int64, len(words))[codes]
-        starts = np.cumsum(self._lengths) - self._lengths
+        hashes = word_hashes(words)
+        near = np.searchsorted(self._hashes, hashes)
+        new = np.flatnonzero(np.append(self._hashes, np.uint64(0))[near] != hashes)
+        if len(new):
+            self._add(hashes[new], words.take(pa.array(new)).to_pylist())
+        rows = np.searchsorted(self._hashes, hashes)[codes]
         lengths = self._lengths[rows]
-        ids = self._flat[ranges(starts[rows], lengths)]
+        ids = self._ids[ranges(self._starts[rows], lengths)]
         return ids, np.concatenate([[0], np.cumsum(lengths)])[bounds]
