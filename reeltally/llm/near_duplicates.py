@@ -9,9 +9,9 @@ bands; documents that agree on a band meet in a bucket.
 Comparing all pairs of a bucket would grow with the square of a group of
 copies, so groups are settled in steps that miss no link of a bucket:
 equal sets are one document from the start; every document of a bucket is
-compared with the bucket's first one; and only where a bucket then still
+compared with the bucket's most central one; and only where a bucket then still
 holds several groups are the documents outside its largest group compared
-with the rest.
+with the others that share one of their rarest shingles, as similar sets must.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ MIN_SIMILARITY_PERCENT = 80
 BANDS = 40
 ROWS = 5  # two sets with similarity 0.8 share none of the bands in about 1 of 8 million cases
 CHUNK = 1024
+SKETCH_BITS = 1024  # one bit of as many coordinates; of two sets with similarity 0.8, a tenth of the bits differ
+MAX_DIFFERENT = 154  # more differ in about 1 of 10 million such cases
 
 
 def second_permutation(values: np.ndarray) -> np.ndarray:
@@ -43,10 +45,10 @@ def second_permutation(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """The circulant MinHash of a non-empty set of 64-bit shingle hashes."""
+def signature(shingles: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
+    """The first ``size`` circulant MinHash coordinates of a non-empty set of 64-bit shingle hashes."""
     scattered = (mix(shingles) >> np.uint64(32)).astype(np.uint32)  # the first permutation
-    shifts = np.arange(1, BANDS * ROWS + 1, dtype=np.uint32)[:, None]
+    shifts = np.arange(1, size + 1, dtype=np.uint32)[:, None]
     parts = (scattered[k : k + CHUNK] for k in range(0, len(scattered), CHUNK))
     return np.min([second_permutation(part + shifts).min(axis=1) for part in parts], axis=0)
 
@@ -88,12 +90,22 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(sets, pa.list_(pa.int64()))], names=["row", "shingles"])
 
 
-def _confirmed(pairs: DataFrame, signatures: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (``src``, ``dst``) of rows whose whole shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("src", "dst")).alias("row")).distinct()
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in batches:
+        sets = [np.array(s, np.int64).view(np.uint64) for s in part.column("shingles").to_numpy(zero_copy_only=False)]
+        bits = [np.packbits(signature(s, SKETCH_BITS).astype(np.uint8) & 1).view(np.int64) for s in sets]
+        yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(bits, pa.list_(pa.int64()))], names=["row", "sketch"])
+
+
+def _whole_sets(wanted: DataFrame, signatures: DataFrame, docs: DataFrame) -> DataFrame:
+    """The shingle sets (``row``, ``shingles``) of the wanted rows, from their whole texts."""
     keys = signatures.join(wanted, "row").select("id_hash", "text_hash", "row")
     texts = docs.join(keys, ["id_hash", "text_hash"]).select("row", "text")
-    sets = written(texts.mapInArrow(_sets, "row long, shingles array<long>"), "shingles").dropDuplicates(["row"])
+    return written(texts.mapInArrow(_sets, "row long, shingles array<long>"), "shingles").dropDuplicates(["row"])
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (``src``, ``dst``) of rows whose whole shingle sets are similar enough."""
     both = pairs.join(sets.select(F.col("row").alias("src"), F.col("shingles").alias("a")), "src").join(
         sets.select(F.col("row").alias("dst"), F.col("shingles").alias("b")), "dst"
     )
@@ -108,28 +120,64 @@ def _labelled(rows: DataFrame, stars: DataFrame) -> DataFrame:
     return rows.join(centres, "row", "left").withColumn("group", F.coalesce("group", "row"))
 
 
-def _unsettled_pairs(buckets: DataFrame) -> DataFrame:
-    """Pairs of different groups within a bucket, that could be similar by their sizes.
+def _unsettled(buckets: DataFrame) -> DataFrame:
+    """The rows of buckets that hold several groups: ``row``, ``group`` and ``outside``.
 
-    ``buckets`` has ``bucket``, ``row``, ``n_shingles`` and ``group``. Rows of
-    a bucket's largest group are not paired with each other.
+    ``buckets`` has ``bucket``, ``row`` and ``group``. ``outside`` tells
+    whether the row is outside the largest group of one of its buckets.
     """
     sizes = buckets.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("n"))
     mixed = sizes.groupBy("bucket").agg(F.max_by("group", F.struct("n", "group")).alias("largest"), F.count(F.lit(1)).alias("groups"))
-    mixed = written(mixed.where("groups > 1").select("bucket", "largest"), "buckets")
-    members = written(buckets.join(mixed, "bucket"), "members")
-    others = members.where(F.col("group") != F.col("largest")).select(
-        "bucket", F.col("row").alias("other"), F.col("group").alias("other_group"), F.col("n_shingles").alias("other_n")
+    mixed = written(mixed.where("groups > 1").select("bucket", "largest"), "mixed")
+    return buckets.join(mixed, "bucket").groupBy("row", "group").agg(F.max(F.col("group") != F.col("largest")).alias("outside"))
+
+
+def _candidates(unsettled: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of different groups that could be similar, with one row outside its bucket's largest group.
+
+    Sets similar enough must share one of their rarest shingles: if the
+    rarest fifth of a set and one more are all missing in the other, too
+    little is left to share. Copies with many changes each have rare
+    shingles of their own, so they meet few others. One bit of many signature
+    coordinates then tells clearly different sets without comparing them.
+    """
+    shingles = written(sets.select("row", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")), "exploded")
+    frequency = written(shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "frequency")
+    counted = F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle")
+    ordered = shingles.join(frequency, "shingle", "left").groupBy("row", "size").agg(F.sort_array(F.collect_list(counted)).alias("ordered"))
+    needed = F.floor(F.col("size") * (100 - MIN_SIMILARITY_PERCENT) / 100).cast("int") + 1
+    rarest = ordered.select("row", "size", F.explode(F.slice("ordered", 1, needed)).alias("s")).where("s.n > 1").select("row", "size", "s.shingle")
+    sketches = written(sets.select("row", "shingles").mapInArrow(_sketches, "row long, sketch array<long>"), "sketches")
+    rarest = written(rarest.join(unsettled.join(sketches, "row"), "row"), "rarest")
+    others = rarest.where("outside").select("shingle", F.col("row").alias("other"), F.col("size").alias("other_size"), F.col("group").alias("other_group"), F.col("sketch").alias("other_sketch"))
+    small, large = F.least("size", "other_size"), F.greatest("size", "other_size")
+    different = F.aggregate(
+        F.zip_with("sketch", "other_sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, n: total + n
     )
-    small, large = F.least("n_shingles", "other_n"), F.greatest("n_shingles", "other_n")
+    alike = (100 * small >= MIN_SIMILARITY_PERCENT * large) & (different <= MAX_DIFFERENT)
     return (
-        members.join(others, "bucket")
-        .where((F.col("group") != F.col("other_group")) & (100 * small >= MIN_SIMILARITY_PERCENT * large))
+        rarest.join(others, "shingle")
+        .where((F.col("group") != F.col("other_group")) & alike)
         .select(F.greatest("row", "other").alias("src"), F.least("row", "other").alias("dst"))
         .distinct()
     )
 
 
+def _with_centres(buckets: DataFrame) -> DataFrame:
+    """Rows of buckets that hold several, with ``dst``: the bucket's most central row.
+
+    A text that others were copied from with small changes meets more of them
+    than they meet each other, so the row with the most company over all its
+    buckets is the best one to compare the others with.
+    """
+    sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = written(buckets.join(written(sizes, "sizes"), "bucket"), "shared")
+    company = written(shared.groupBy("row").agg(F.sum("n").alias("company")), "company")
+    ranked = written(shared.join(company, "row"), "ranked")
+    centres = ranked.groupBy("bucket").agg(F.max_by("row", F.struct("company", -F.col("row"))).alias("dst"))
+    return written(shared.drop("n").join(written(centres, "centres"), "bucket"), "shared")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Group documents that are linked, directly or through others, by similar texts.
 
@@ -151,19 +199,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     copies = signatures.where("n_shingles > 0").groupBy("set_hash", "n_shingles").agg(F.min("row").alias("first_copy"))
     copies = written(copies, "copies")
     distinct = signatures.join(copies.select(F.col("first_copy").alias("row")), "row")
-    buckets = written(distinct.select(F.explode("bands").alias("bucket"), "row", "n_shingles"), "bands")
-    firsts = buckets.groupBy("bucket").agg(F.min("row").alias("dst"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    firsts = written(firsts.select("bucket", "dst"), "firsts")
-    shared = written(buckets.join(firsts, "bucket"), "shared")
-    pairs = written(shared.where("row != dst").select(F.col("row").alias("src"), "dst").distinct(), "pairs")
-    links = written(_confirmed(pairs, signatures, texts), "links")
-
-    stars = star_forest(links)
-    open_pairs = written(
-        _unsettled_pairs(_labelled(shared.drop("dst"), stars)).join(pairs, ["src", "dst"], "left_anti"), "pairs"
-    )
+    buckets = written(distinct.select(F.explode("bands").alias("bucket"), "row"), "bands")
+    shared = _with_centres(buckets)
+    pairs = written(shared.where("row != dst").select(F.greatest("row", "dst").alias("src"), F.least("row", "dst").alias("dst")).distinct(), "pairs")
+    compared = pairs.select(F.explode(F.array("src", "dst")).alias("row")).distinct()
+    stars = star_forest(_confirmed(pairs, _whole_sets(compared, signatures, texts)))
+
+    unsettled = written(_unsettled(_labelled(shared.select("bucket", "row"), stars)), "unsettled")
+    sets = _whole_sets(unsettled.select("row"), signatures, texts)
+    open_pairs = written(_candidates(unsettled, sets).join(pairs, ["src", "dst"], "left_anti"), "pairs")
     if not open_pairs.isEmpty():
-        stars = star_forest(stars.unionByName(_confirmed(open_pairs, signatures, texts)))
+        stars = star_forest(stars.unionByName(_confirmed(open_pairs, sets)))
 
     first_copies = signatures.join(copies, ["set_hash", "n_shingles"], "left").select(
         "doc_id", "id_hash", "text_hash", "n_shingles", F.col("row").alias("own_row"), F.coalesce("first_copy", "row").alias("row")
