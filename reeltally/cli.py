@@ -46,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="write the result here instead of showing it")
     run.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"), help="output format")
     run.add_argument("--show", type=int, default=20, help="rows to show when no output is given")
+    run.add_argument("--export-folder", help="folder for the one-file CSV export, for jobs that write one")
     run.add_argument("--master", help="Spark master, when not started by spark-submit")
     return parser
 
@@ -62,7 +63,8 @@ def main(argv: list[str] | None = None) -> int:
     from reeltally.session import build_session
 
     spark = build_session(args.master)
-    result = registry[args.job](spark, args.input)
+    options = {"export_folder": args.export_folder} if args.export_folder else {}
+    result = registry[args.job](spark, args.input, **options)
     if args.output:
         writer = result.write.mode("overwrite")
         if args.format == "csv":

@@ -19,7 +19,6 @@ from reeltally.functions import (
     parse_double,
     parse_whole,
 )
-from reeltally.sources.raw import spread_for_cpu
 
 # Catalog columns carried into the curated movies.
 FILM_COLUMNS = ("title", "status", "release_date", "revenue", "runtime", "budget", "genres")
@@ -52,11 +51,6 @@ def cast_numeric(raw: DataFrame) -> DataFrame:
     return raw.select("id", *[expr.alias(name) for name, expr in numeric_columns(raw).items()])
 
 
-def with_clean_titles(parsed: DataFrame) -> DataFrame:
-    """Titles cleaned per :func:`clean_text`; records left without a title dropped."""
-    return clean_columns(parsed, text=["title"]).where(F.col("title").isNotNull())
-
-
 def keep_first(
     df: DataFrame,
     keys: tuple[str, ...],
@@ -95,7 +89,7 @@ def prepare_catalog(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 
     ``carry`` names further raw columns to keep.
     """
-    parsed = parse_catalog(spread_for_cpu(raw.select("id", *FILM_COLUMNS, *carry)))
+    parsed = parse_catalog(raw.select("id", *FILM_COLUMNS, *carry))
     return clean_columns(parsed, text=["title"])
 
 

@@ -22,7 +22,6 @@ from reeltally.functions import (
     strip_quotes,
 )
 from reeltally.operators.catalog import keep_first
-from reeltally.sources.raw import spread_for_cpu
 
 # Free-text columns whose double quotes are removed before staging.
 QUOTED_COLUMNS = ("description", "stars")
@@ -42,7 +41,7 @@ def strip_quote_columns(raw: DataFrame, columns: tuple[str, ...] = QUOTED_COLUMN
 
 def prepare_credits(raw: DataFrame) -> DataFrame:
     """Cleaned and typed credits records, repeats and missing directors kept."""
-    df = strip_quote_columns(spread_for_cpu(raw)).withColumns(
+    df = strip_quote_columns(raw).withColumns(
         {
             "rating": parse_double("rating"),
             "runtime": parse_runtime("runtime"),
@@ -58,15 +57,15 @@ def dedupe_credits(prepared: DataFrame, keys: tuple[str, ...] = ("movie", "runti
     """Drop records without a director, then keep one per exact ``keys``.
 
     The survivor is the first by director, genre, rating and certificate,
-    ascending with NULLs last and text by code point; stars, description and
-    votes break any remaining tie so the choice never depends on input order.
+    ascending with NULLs last and text by code point; stars break any
+    remaining tie, so the result never depends on input order.
     """
     with_director = prepared.where(F.col("director").isNotNull())
-    tie_breakers = tuple(c for c in ("stars", "description", "votes") if c in prepared.columns)
+    tie_breakers = tuple(c for c in ("stars",) if c in prepared.columns)
     order = []
     for c in DEDUPE_ORDER + tie_breakers:
         order += [F.col(c).isNull(), F.col(c)]
-    payload = DEDUPE_ORDER + tuple(c for c in ("stars",) if c in prepared.columns)
+    payload = DEDUPE_ORDER + tie_breakers
     return keep_first(with_director, keys, tuple(order), payload)
 
 
@@ -80,11 +79,6 @@ def link_ready(df: DataFrame) -> DataFrame:
     return df.withColumnRenamed("runtime", "runtime_").withColumn("movie_lower", lower_key("movie"))
 
 
-def deduped_credits(raw: DataFrame) -> DataFrame:
-    """Raw credits to one cleaned record per ``(movie, runtime)``."""
-    return dedupe_credits(prepare_credits(raw))
-
-
 def genre_rows_from_prepared(prepared: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Deduplicated credits, one row per genre item, from prepared records."""
     exploded = link_ready(explode_genres(dedupe_credits(prepared)))

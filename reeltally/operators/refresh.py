@@ -35,11 +35,15 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 
 
 def upsert_versions(current: DataFrame, feed: DataFrame) -> DataFrame:
-    """``current`` (versions with ``snapshot_ts``) merged with feed rows."""
-    incoming = feed.select(*CATALOG_COLUMNS, "snapshot_ts")
-    return latest_versions(current.select(*CATALOG_COLUMNS, "snapshot_ts").unionByName(incoming))
+    """``current`` (one version per ``id``, with ``snapshot_ts``) merged with feed rows.
 
-
-def merge_refresh(catalog: DataFrame, feed: DataFrame) -> DataFrame:
-    """The base catalog merged with the feed: one row per id, newest version."""
-    return upsert_versions(as_versions(catalog), feed)
+    Rows whose id is not in the feed pass through as they are; the newest
+    version is chosen only among the ids that are.
+    """
+    columns = [*CATALOG_COLUMNS, "snapshot_ts"]
+    incoming = feed.select(*columns)
+    ids = incoming.select(F.col("id").alias("feed_id")).distinct()
+    same = F.col("id").eqNullSafe(F.col("feed_id"))
+    touched = current.select(*columns).join(ids, same, "left_semi")
+    untouched = current.select(*columns).join(ids, same, "left_anti")
+    return untouched.unionByName(latest_versions(touched.unionByName(incoming)))

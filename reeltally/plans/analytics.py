@@ -174,9 +174,10 @@ def fit_budget_revenue_trend(points: DataFrame) -> DataFrame:
         F.var_pop("x").alias("vx"),
         F.var_pop("y").alias("vy"),
         F.avg("x").alias("mx"),
+        (F.min("x") < F.max("x")).alias("spread"),
         F.avg("y").alias("my"),
     )
-    fits = (F.col("n") >= 2) & (F.col("vx") > 0)
+    fits = (F.col("n") >= 2) & F.col("spread")
     slope = F.col("cxy") / F.col("vx")
     r2 = F.when(F.col("vy") > 0, F.pow(F.col("cxy"), 2) / (F.col("vx") * F.col("vy"))).otherwise(F.lit(None))
     return stats.select(

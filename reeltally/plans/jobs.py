@@ -52,6 +52,8 @@ CURATED_TABLE = "curated_movies"
 SERVED_TABLE = "movies"
 CATALOG_QUARANTINE_TABLE = "quarantine.film_catalog"
 CREDITS_QUARANTINE_TABLE = "quarantine.film_credits"
+CATALOG_PASSED_TABLE = "validated.film_catalog"
+CREDITS_PASSED_TABLE = "validated.film_credits"
 
 
 # Extra raw columns kept on the shared curated rows for the analyses.
@@ -301,14 +303,16 @@ def curation_drop_audit_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_catalog_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine catalog rows with unparseable or missing essentials."""
-    _, quarantined = quarantine_catalog(load_catalog(spark, folder))
+    """Quarantine catalog rows with unparseable or missing essentials; the others become a table, unchanged."""
+    passed, quarantined = quarantine_catalog(load_catalog(spark, folder))
+    save_table(passed, CATALOG_PASSED_TABLE)
     return save_table(quarantined.select("id", "title", "reasons"), CATALOG_QUARANTINE_TABLE)
 
 
 def validate_credits_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine credits rows with unparseable values or no title or director."""
-    _, quarantined = quarantine_credits(load_credits(spark, folder))
+    """Quarantine credits rows with unparseable values or no title or director; the others become a table, unchanged."""
+    passed, quarantined = quarantine_credits(load_credits(spark, folder))
+    save_table(passed, CREDITS_PASSED_TABLE)
     return save_table(quarantined.select("movie", "director", "reasons"), CREDITS_QUARANTINE_TABLE)
 
 

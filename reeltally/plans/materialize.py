@@ -45,8 +45,13 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Hash of the input files (name, size, modification time) and the code."""
-    digest = hashlib.sha1(code_version().encode())
+    """Hash of the input files and the code."""
+    return hashlib.sha1(f"{code_version()}|{files_fingerprint(spark, paths)}".encode()).hexdigest()[:20]
+
+
+def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Hash of the files at the paths: names, sizes and modification times."""
+    digest = hashlib.sha1()
     for path in paths:
         jvm_path, fs = _hadoop_path(spark, path)
         for status in sorted(fs.globStatus(jvm_path) or [], key=lambda s: s.getPath().toString()):

@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from reeltally.operators.catalog import FILM_COLUMNS, prepare_catalog
 from reeltally.operators.credits import genre_rows_from_prepared, strip_quote_columns
-from reeltally.operators.refresh import as_versions, upsert_versions
+from reeltally.operators.refresh import as_versions, latest_versions, upsert_versions
 from reeltally.plans import reports
 from reeltally.plans.curation import curate_movies, refresh_curated, serve_movies
-from reeltally.plans.jobs import SERVED_TABLE, curated_rows, prepared_catalog, prepared_credits
+from reeltally.plans.jobs import CURATED_TABLE, SERVED_TABLE, curated_rows, prepared_catalog, prepared_credits
+from reeltally.plans.materialize import files_fingerprint
+from reeltally.plans.view_sql import VIEW_SQL
 from reeltally.schemas import CATALOG_COLUMNS, CREDITS_COLUMNS, MOVIES_SCHEMA
-from reeltally.sources.csv import cast_by_name, export_single_csv, read_csv_text, write_csv
-from reeltally.sources.raw import load_catalog, load_credits, load_index, load_refresh
+from reeltally.sources.csv import cast_by_name, export_single_csv, read_csv_text, read_export_text, write_csv
+from reeltally.sources.raw import CATALOG_TABLE, load_catalog, load_credits, load_index, load_refresh, table_path
 from reeltally.sources.tables import (
     BASE_PROPERTY,
     create_table_if_absent,
@@ -43,19 +45,24 @@ def _movie_types() -> dict[str, str]:
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """An export read back by header name and cast to the curated column types."""
-    text = read_csv_text(spark, path, required=tuple(_movie_types()), missing_tokens=("",))
+    text = read_export_text(spark, path, required=tuple(_movie_types()))
     return cast_by_name(text, _movie_types()).select(*_movie_types())
 
 
-def export_curated(spark: SparkSession, folder: str, curated: DataFrame | None = None) -> str:
-    """Write the curated movies as one headered CSV file; return its path."""
+def export_curated(
+    spark: SparkSession, folder: str, curated: DataFrame | None = None, export_folder: str | None = None
+) -> str:
+    """Write the curated movies as one headered CSV file; return its path.
+
+    The file replaces what ``export_folder`` held, by default a folder of the work area.
+    """
     rows = curated if curated is not None else curated_rows(spark, folder)
-    return export_single_csv(rows, work_dir(spark, "exports", "movies"), EXPORT_FILE)
+    return export_single_csv(rows, export_folder or work_dir(spark, "exports", "movies"), EXPORT_FILE)
 
 
-def csv_export_single_job(spark: SparkSession, folder: str) -> DataFrame:
+def csv_export_single_job(spark: SparkSession, folder: str, export_folder: str | None = None) -> DataFrame:
     """Export curated movies as exactly one CSV file and read it back typed."""
-    return read_export(spark, export_curated(spark, folder))
+    return read_export(spark, export_curated(spark, folder, export_folder=export_folder))
 
 
 def export_table_name(folder: str) -> str:
@@ -82,13 +89,13 @@ def csv_write_staged_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv_text(spark, path, required=columns, missing_tokens=("",)).select(*columns)
 
 
-def register_dashboard_views(spark: SparkSession, served: DataFrame) -> DataFrame:
-    """Create or replace the nine report views; return each view's row count."""
-    for name, report in reports.DASHBOARD_VIEWS.items():
-        report(served).createOrReplaceTempView(name)
+def register_dashboard_views(spark: SparkSession, table: str = SERVED_TABLE) -> DataFrame:
+    """Create or replace the nine report views over a served table; return each view's row count."""
+    for name, query in VIEW_SQL.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query.format(movies=table)}")
     counts = [
         spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("view_name"), "row_count")
-        for name in reports.DASHBOARD_VIEWS
+        for name in VIEW_SQL
     ]
     out = counts[0]
     for part in counts[1:]:
@@ -98,8 +105,8 @@ def register_dashboard_views(spark: SparkSession, served: DataFrame) -> DataFram
 
 def register_views_job(spark: SparkSession, folder: str) -> DataFrame:
     """Serve the movies table and register the nine dashboard views over it."""
-    served = save_table(serve_movies(curated_rows(spark, folder)), SERVED_TABLE)
-    return register_dashboard_views(spark, served)
+    save_table(serve_movies(curated_rows(spark, folder)), SERVED_TABLE)
+    return register_dashboard_views(spark)
 
 
 def write_partitioned_movies(curated: DataFrame, path: str) -> None:
@@ -149,17 +156,18 @@ def write_report_tables_job(spark: SparkSession, folder: str) -> DataFrame:
     return write_report_tables(served)
 
 
-def refresh_movies_end_to_end_job(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_movies_end_to_end_job(spark: SparkSession, folder: str, export_folder: str | None = None) -> DataFrame:
     """One entry point: raw inputs to export, served table and nine views.
 
-    The curated rows are written once as the export; the served table is
-    built from the export's own typed rows, so both outputs come from one
-    computation of the curation. Returns the served table.
+    The curated rows are computed once, as the curated table. The served
+    table and, beside it, the one-file export are made from that. Returns the
+    served table.
     """
     curated = curate_movies(load_catalog(spark, folder), load_credits(spark, folder), load_index(spark, folder))
-    path = export_curated(spark, folder, curated)
-    served = save_table(serve_movies(read_export(spark, path)), SERVED_TABLE)
-    register_dashboard_views(spark, served)
+    curated = save_table(curated, CURATED_TABLE)
+    served = save_table(serve_movies(curated), SERVED_TABLE)
+    export_curated(spark, folder, curated, export_folder)
+    register_dashboard_views(spark)
     return served
 
 
@@ -169,16 +177,18 @@ def refresh_movies_end_to_end_job(spark: SparkSession, folder: str) -> DataFrame
 def upsert_catalog_table(spark: SparkSession, folder: str, table: str = MERGED_CATALOG_TABLE) -> DataFrame:
     """Merge the refresh feed of ``folder`` into the catalog table, in place.
 
-    The table starts as the base catalog dump of ``folder`` (recorded as a
-    table property) and each run folds the feed into the current version.
+    The table starts as the base catalog dump of ``folder`` and each run
+    folds the feed into the current version. A fingerprint of the dump's
+    files is kept with the table: a replaced dump starts it afresh.
     Applying the same feed again leaves the contents unchanged.
     """
     feed = load_refresh(spark, folder)
-    if table_property(spark, table, BASE_PROPERTY) != folder:
-        current = as_versions(load_catalog(spark, folder))
+    base = files_fingerprint(spark, [table_path(folder, CATALOG_TABLE)])
+    if table_property(spark, table, BASE_PROPERTY) != base:
+        current = latest_versions(as_versions(load_catalog(spark, folder)))
     else:
         current = spark.table(table)
-    return replace_table_version(upsert_versions(current, feed), table, {BASE_PROPERTY: folder})
+    return replace_table_version(upsert_versions(current, feed), table, {BASE_PROPERTY: base})
 
 
 def upsert_catalog_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,4 +218,4 @@ def refresh_movies_incremental_job(spark: SparkSession, folder: str) -> DataFram
     _, curated = refresh_curated(
         base_prepared, curated_rows(spark, folder), changed, new_prepared, credit_rows, load_index(spark, folder)
     )
-    return save_table(curated, "curated_movies_refreshed")
+    return save_table(curated, CURATED_TABLE)

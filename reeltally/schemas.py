@@ -119,10 +119,3 @@ def require_columns(df: DataFrame, required: tuple[str, ...], what: str) -> Data
     if missing:
         raise MissingColumnsError(f"{what} lacks required column(s): {', '.join(missing)}")
     return df
-
-
-def as_text(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Cast every column to string except those in ``keep``."""
-    return df.select(
-        *[F.col(name) if name in keep else F.col(name).cast("string").alias(name) for name in df.columns]
-    )

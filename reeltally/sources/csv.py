@@ -52,6 +52,10 @@ WRITE_OPTIONS = {
     "emptyValue": "",
 }
 
+# An export tells empty text (a quoted empty field) from NULL (nothing between the commas).
+EXPORT_WRITE_OPTIONS = {**WRITE_OPTIONS, "emptyValue": '""'}
+EXPORT_READ_OPTIONS = {**READ_OPTIONS, "nullValue": "\0"}
+
 
 def read_csv_text(
     spark: SparkSession,
@@ -79,13 +83,19 @@ def cast_by_name(df: DataFrame, types: dict[str, str]) -> DataFrame:
     return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items() if c in df.columns})
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def read_export_text(spark: SparkSession, path: str, required: tuple[str, ...] = ()) -> DataFrame:
+    """An export's columns as text, with empty text and NULL as they were written."""
+    return require_columns(spark.read.options(**EXPORT_READ_OPTIONS).csv(path), required, path)
+
+
+def write_csv(df: DataFrame, path: str, options: dict[str, str] = WRITE_OPTIONS) -> None:
     """Write headered RFC 4180 CSV to ``path``, replacing what is there.
 
     Leading and trailing spaces are kept, NULL is written as an empty field,
-    and an empty string is written the same way, so it reads back as NULL.
+    and with the default options an empty string is written the same way, so
+    it reads back as NULL.
     """
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**options).csv(path)
 
 
 def export_single_csv(df: DataFrame, folder: str, file_name: str) -> str:
@@ -96,7 +106,7 @@ def export_single_csv(df: DataFrame, folder: str, file_name: str) -> str:
     export never lingers. The part file Spark names is then renamed to the
     fixed name. A rerun after a stop simply writes the folder again.
     """
-    write_csv(df.repartition(1), folder)
+    write_csv(df.repartition(1), folder, EXPORT_WRITE_OPTIONS)
     jvm = df.sparkSession._jvm
     conf = df.sparkSession._jsc.hadoopConfiguration()
     folder_path = jvm.org.apache.hadoop.fs.Path(folder)

@@ -1,6 +1,6 @@
-"""Loading of the raw inputs from a folder of columnar dumps.
+"""Loading of the raw inputs from a folder of Parquet or CSV dumps.
 
-Each loader reads one Parquet dataset, checks that the required columns are
+Each loader reads one dataset, checks that the required columns are
 present, and fixes the types the rest of the job relies on: ``id`` as a 64-bit
 integer, the raw text columns as strings, the price index as a double. Reads
 stay lazy, so Catalyst prunes unused columns and pushes filters to the scan.
@@ -20,6 +20,7 @@ from reeltally.schemas import (
     REFRESH_REQUIRED,
     require_columns,
 )
+from reeltally.sources.csv import read_export_text
 
 CATALOG_TABLE = "film_catalog"
 CREDITS_TABLE = "film_credits"
@@ -28,8 +29,17 @@ REFRESH_TABLE = "catalog_refresh"
 
 
 def table_path(folder: str, name: str) -> str:
-    """Path of the dataset ``name`` inside ``folder`` (``<folder>/<name>.parquet``)."""
-    return os.path.join(folder, f"{name}.parquet")
+    """Pattern of the dataset ``name`` inside ``folder``: ``<name>.parquet`` or, for CSV dumps, ``<name>.csv``."""
+    return os.path.join(folder, f"{name}.{{parquet,csv}}")
+
+
+def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The dataset from Parquet or, if there is none, from headered CSV with every column as text."""
+    parquet = os.path.join(folder, f"{name}.parquet")
+    path = spark._jvm.org.apache.hadoop.fs.Path(parquet)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return spark.read.parquet(parquet)
+    return read_export_text(spark, os.path.join(folder, f"{name}.csv"))
 
 
 def _typed(df: DataFrame, types: dict[str, str]) -> DataFrame:
@@ -39,38 +49,23 @@ def _typed(df: DataFrame, types: dict[str, str]) -> DataFrame:
 
 def load_catalog(spark: SparkSession, folder: str, name: str = CATALOG_TABLE) -> DataFrame:
     """Raw catalog records: ``id`` as bigint, every other column as text."""
-    df = require_columns(spark.read.parquet(table_path(folder, name)), CATALOG_REQUIRED, name)
+    df = require_columns(_read(spark, folder, name), CATALOG_REQUIRED, name)
     return _typed(df, {"id": "bigint"})
 
 
 def load_credits(spark: SparkSession, folder: str, name: str = CREDITS_TABLE) -> DataFrame:
     """Raw credits records, every column as text."""
-    df = require_columns(spark.read.parquet(table_path(folder, name)), CREDITS_REQUIRED, name)
+    df = require_columns(_read(spark, folder, name), CREDITS_REQUIRED, name)
     return _typed(df, {})
 
 
 def load_index(spark: SparkSession, folder: str, name: str = INDEX_TABLE) -> DataFrame:
     """Raw monthly price index: ``observation_date`` text, ``CPIAUCSL`` double."""
-    df = require_columns(spark.read.parquet(table_path(folder, name)), INDEX_REQUIRED, name)
+    df = require_columns(_read(spark, folder, name), INDEX_REQUIRED, name)
     return _typed(df, {"CPIAUCSL": "double"})
 
 
 def load_refresh(spark: SparkSession, folder: str, name: str = REFRESH_TABLE) -> DataFrame:
     """Raw refresh feed: catalog columns as text plus the two zone-less timestamps."""
-    df = require_columns(spark.read.parquet(table_path(folder, name)), REFRESH_REQUIRED, name)
+    df = require_columns(_read(spark, folder, name), REFRESH_REQUIRED, name)
     return _typed(df, {"id": "bigint", "snapshot_ts": "timestamp_ntz", "ingested_at": "timestamp_ntz"})
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Rebalance a scan that yields fewer partitions than the cluster has cores.
-
-    A dump stored as one large row group is read by a single task, which
-    would then do all of the CPU-heavy cleaning alone. Only in that case are
-    the rows spread round-robin over ``defaultParallelism`` partitions; a
-    scan of many files or row groups (the normal case at scale) is already
-    parallel and is left untouched, so no shuffle is added there.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

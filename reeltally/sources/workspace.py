@@ -20,11 +20,10 @@ _SUBFOLDER = "reeltally"
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, creating one only for local sessions."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return sc.getCheckpointDir() or current
+    if not sc.getCheckpointDir() and (named := spark.conf.get("spark.checkpoint.dir", None)):
+        sc.setCheckpointDir(named)
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder the "
@@ -35,8 +34,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A stable folder under the shared work area, e.g. ``work_dir(spark, 'exports')``."""
-    root = checkpoint_dir(spark).rstrip("/")
+    """A stable folder under the shared work area, e.g. ``work_dir(spark, 'exports')``.
+
+    The folder depends on the setting alone: Spark's own checkpoint folder has
+    a new name in every session, and outputs and stream state must be found again.
+    """
+    root = (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)).rstrip("/")
     return "/".join([root, _SUBFOLDER, *parts])
 
 

@@ -38,6 +38,7 @@ from reeltally.operators.refresh import as_versions, latest_versions, upsert_ver
 from reeltally.plans.curation import refresh_curated
 from reeltally.schemas import CATALOG_COLUMNS, CATALOG_TEXT_COLUMNS, MOVIES_COLUMNS
 from reeltally.sources.raw import REFRESH_TABLE, load_catalog, load_index
+from reeltally.sources.tables import replace_table_version, save_table
 from reeltally.sources.workspace import work_dir
 
 # Declared schema of feed records: the catalog columns as text, the film id,
@@ -48,17 +49,23 @@ FEED_SCHEMA = T.StructType(
     + [T.StructField("snapshot_ts", T.TimestampNTZType()), T.StructField("ingested_at", T.TimestampNTZType())]
 )
 
+# Tables that hold the streams' results after each run.
+LATEST_TABLE = "catalog_latest"
+QUARANTINE_TABLE = "quarantine.catalog_refresh"
+
 LATE_AFTER = "INTERVAL 24 HOURS"
 
 
-def read_feed(spark: SparkSession, folder: str, file_glob: str | None = f"{REFRESH_TABLE}*", max_files_per_trigger: int | None = None) -> DataFrame:
-    """The refresh feed in ``folder`` as a stream with the declared schema."""
-    reader = spark.readStream.schema(FEED_SCHEMA).format("parquet")
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+def read_feed(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The refresh feed in ``folder`` as a stream with the declared schema.
+
+    The feed is every file or folder of part files whose name starts with
+    the table's name.
+    """
+    reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{REFRESH_TABLE}*")
 
 
 def state_dir(spark: SparkSession, job: str, feed_folder: str) -> str:
@@ -146,6 +153,7 @@ def latest_catalog_stream(
 def stream_catalog_latest_job(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Newest record version per film id of the streamed refresh feed."""
     latest = latest_catalog_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
+    latest = replace_table_version(latest, LATEST_TABLE)
     return latest.select(*CATALOG_COLUMNS, F.col("snapshot_ts").cast("timestamp").alias("snapshot_ts"))
 
 
@@ -213,13 +221,14 @@ def stream_refresh_quarantine_job(spark: SparkSession, folder: str, max_files_pe
     paths = quarantine.all_paths()
     schema = "id bigint, snapshot_ts timestamp_ntz, title string, reasons array<string>"
     rows = spark.read.parquet(*paths) if paths else spark.createDataFrame([], schema)
+    rows = replace_table_version(rows, QUARANTINE_TABLE)
     return rows.withColumn("snapshot_ts", F.col("snapshot_ts").cast("timestamp"))
 
 
 def merged_after_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The catalog merged with the feed rows that passed validation, newest version per id."""
     root = state_dir(spark, "refresh_quarantine", folder)
-    return newest_versions(spark, as_versions(load_catalog(spark, folder)), BatchFolders(spark, f"{root}/passed"))
+    return newest_versions(spark, latest_versions(as_versions(load_catalog(spark, folder))), BatchFolders(spark, f"{root}/passed"))
 
 
 def stream_curated_movies_job(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -240,7 +249,7 @@ def stream_curated_movies_job(spark: SparkSession, folder: str, max_files_per_tr
     versions = BatchFolders(spark, f"{root}/catalog")
     prepared = BatchFolders(spark, f"{root}/prepared")
     curated = BatchFolders(spark, f"{root}/curated")
-    base = as_versions(load_catalog(spark, folder))
+    base = latest_versions(as_versions(load_catalog(spark, folder)))
     index = load_index(spark, folder)
     credit_rows = cred.genre_rows_from_prepared(jobs.prepared_credits(spark, folder))
 
@@ -269,4 +278,4 @@ def stream_curated_movies_job(spark: SparkSession, folder: str, max_files_per_tr
     latest = curated.latest()
     if latest is None:
         return jobs.curated_rows(spark, folder)
-    return spark.read.parquet(latest).select(*MOVIES_COLUMNS)
+    return save_table(spark.read.parquet(latest).select(*MOVIES_COLUMNS), jobs.CURATED_TABLE)

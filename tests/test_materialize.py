@@ -15,7 +15,7 @@ from reeltally.plans.materialize import input_fingerprint
 def test_changed_input_gives_new_rows(spark, small):
     folder = tempfile.mkdtemp(prefix="inputs-")
     for name in ("film_catalog", "film_credits", "cpi_monthly"):
-        shutil.copy(os.path.join(small, f"{name}.parquet"), folder)
+        shutil.copyfile(os.path.join(small, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
     paths = [os.path.join(folder, "film_catalog.parquet")]
     before = input_fingerprint(spark, paths)
     first = jobs.curated_rows(spark, folder).count()
