@@ -210,8 +210,11 @@ def quality_report(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with all their columns unchanged."""
-    counts = written(with_counts(docs.select("lang", "source", "text")).drop("text"), "counts")
-    fits = fit_groups(counts)
-    packed = docs.select(F.struct("*").alias("doc"), "lang", "source", "text")
-    return with_verdict(with_counts(packed).drop("text"), fits).where("kept").select("doc.*")
+    """The documents that pass, with all their columns unchanged.
+
+    Rows are told apart by a hash of all their columns, so repeated rows share a verdict.
+    """
+    key = [F.xxhash64(*docs.columns).alias("row_hash"), F.xxhash64("text").alias("text_hash")]
+    counts = written(with_counts(docs.select("lang", "source", "text", *key)).drop("text"), "counts")
+    kept = with_verdict(counts, fit_groups(counts)).where("kept").select("row_hash", "text_hash").distinct()
+    return docs.select(F.struct("*").alias("doc"), *key).join(kept, ["row_hash", "text_hash"], "left_semi").select("doc.*")
