@@ -11,7 +11,9 @@ stand for, so equal word sequences get equal names in every document, but for
 symbols at their edges. For each symbol the rounds track which words decided
 it. A window owns the symbols decided by its words alone, and equal windows
 own the same ones; the least name is the window's mark. Only windows whose
-mark occurs elsewhere are then compared, by mark and a hash of all words.
+mark occurs elsewhere are then compared: first whole runs of neighbouring
+windows with one mark, which settles copied passages at a row for each run, and
+then the single windows of what is left, by a hash of all words.
 """
 
 from __future__ import annotations
@@ -104,8 +106,12 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The windows of each text whose mark is among its shared marks."""
+def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows of each text whose mark is among its shared marks, as runs of neighbours with one mark.
+
+    ``run`` is a hash of all words that the run's windows cover; ``periodic``
+    tells whether some of its windows are equal.
+    """
     for part in slices(batches, "text"):
         codes, words, bounds = split_words(part.column("text"))
         starts, marks, hashes = window_marks(word_hashes(words)[codes], bounds)
@@ -117,15 +123,47 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ]
         rows = np.repeat(np.arange(len(part)), [len(f) for f in found])
         chosen = np.concatenate(found).astype(np.int64)
+        if not len(chosen):
+            continue
+        breaks = (np.diff(chosen) != 1) | (np.diff(rows) != 0) | (marks[chosen[1:]] != marks[chosen[:-1]])
+        heads = np.flatnonzero(np.append(True, breaks))
+        lengths = np.diff(np.append(heads, len(chosen)))
+        places = ranges(np.zeros(len(heads), np.int64), lengths).astype(np.uint64)
+        run = mix(np.add.reduceat(mix(hashes[chosen] + places), heads) + lengths.astype(np.uint64))
+        own = mix(hashes[chosen]) + np.repeat(np.arange(len(heads)), lengths).astype(np.uint64)
+        _, place, times = np.unique(own, return_inverse=True, return_counts=True)
+        rows, first = pa.array(rows[heads]), chosen[heads]
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(marks[chosen].view(np.int64)),
-                pa.array(hashes[chosen].view(np.int64)),
+                pa.array(marks[first].view(np.int64)),
+                pa.array(run.view(np.int64)),
+                part.column("doc_id").take(rows),
+                part.column("doc").take(rows),
+                pa.array((starts[first] - bounds[:-1][rows.to_numpy()]).astype(np.int32)),
+                pa.array(lengths.astype(np.int32)),
+                pa.array(np.logical_or.reduceat(times[place] > 1, heads)),
+            ],
+            names=["mark", "run", "doc_id", "doc", "start", "length", "periodic"],
+        )
+
+
+def _hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A hash of every window in the given runs of each text."""
+    for part in slices(batches, "text"):
+        codes, words, bounds = split_words(part.column("text"))
+        hashes = chain(word_hashes(words)[codes], WINDOW)
+        runs = part.column("runs")
+        rows = np.repeat(np.arange(len(part)), runs.value_lengths().to_numpy())
+        starts, lengths = (runs.flatten().field(k).to_numpy().astype(np.int64) for k in (0, 1))
+        places, rows = ranges(starts, lengths), np.repeat(rows, lengths)
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(hashes[bounds[:-1][rows] + places].view(np.int64)),
                 part.column("doc_id").take(pa.array(rows)),
                 part.column("doc").take(pa.array(rows)),
-                pa.array((starts[chosen] - bounds[:-1][rows]).astype(np.int32)),
+                pa.array(places.astype(np.int32)),
             ],
-            names=["mark", "window", "doc_id", "doc", "start"],
+            names=["window", "doc_id", "doc", "start"],
         )
 
 
@@ -133,11 +171,11 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the words of the given windows out of each text."""
     for part in slices(batches, "text"):
         rows = []
-        for doc, text, starts in zip(*(part.column(c).to_pylist() for c in ("doc", "text", "starts"))):
+        for doc, text, runs in zip(*(part.column(c).to_pylist() for c in ("doc", "text", "runs"))):
             words = text.encode().split()
             gone = np.zeros(len(words) + 1, np.int64)
-            np.add.at(gone, starts, 1)
-            np.add.at(gone, np.array(starts) + WINDOW, -1)
+            np.add.at(gone, [r["start"] for r in runs], 1)
+            np.add.at(gone, [r["start"] + r["length"] + WINDOW - 1 for r in runs], -1)
             gone = np.cumsum(gone[:-1]) > 0
             edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
             kept = b" ".join(w for w, g in zip(words, gone.tolist()) if not g)
@@ -179,13 +217,29 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     wanted = marks.join(shared, "mark").groupBy("doc").agg(F.collect_set("mark").alias("marks"))
     work = written(texts.join(wanted, "doc"), "work")
 
-    windows = written(work.mapInArrow(_compare, f"mark long, window long, doc_id {id_type}, doc long, start int"), "windows")
-    place = F.struct("doc_id", "doc", "start")
-    earliest = windows.groupBy("mark", "window").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
-    earliest = written(earliest.where("earliest != latest").drop("latest"), "earliest")
-    later = windows.join(earliest, ["mark", "window"]).where(place > F.col("earliest"))
-    starts = later.groupBy("doc").agg(F.collect_set("start").alias("starts"))
-    cut = work.select("doc", "text").join(starts, "doc").mapInArrow(
+    runs = written(
+        work.mapInArrow(_find_runs, f"mark long, run long, doc_id {id_type}, doc long, start int, length int, periodic boolean"), "runs"
+    )
+    place, run = F.struct("doc_id", "doc", "start"), F.struct("start", "length")
+    # All but the first of equal runs go whole. The first may still share windows with other runs of its mark.
+    first_runs = runs.groupBy("mark", "run", "length", "periodic").agg(F.min(place).alias("earliest"))
+    first_runs = written(first_runs, "first-runs")
+    whole_runs = runs.join(first_runs.select("run", "earliest"), "run").where(place > F.col("earliest")).select("doc", run.alias("run"))
+
+    kinds = first_runs.groupBy("mark").agg(F.count(F.lit(1)).alias("n"), F.max("periodic").alias("periodic"))
+    mixed = written(kinds.where("n > 1 or periodic").select("mark"), "mixed")
+    open_runs = first_runs.join(mixed, "mark").select("earliest.*", "length").groupBy("doc").agg(F.collect_list(run).alias("runs"))
+    windows = work.select("doc_id", "doc", "text").join(open_runs, "doc").mapInArrow(
+        _hash_windows, f"window long, doc_id {id_type}, doc long, start int"
+    )
+    windows = written(windows, "windows")
+    repeated = written(windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window"), "repeated")
+    windows = written(windows.join(repeated, "window"), "repeats")
+    earliest = written(windows.groupBy("window").agg(F.min(place).alias("earliest")), "earliest")
+    later = windows.join(earliest, "window").where(place > F.col("earliest"))
+    single = later.select("doc", F.struct("start", F.lit(1).alias("length")).alias("run"))
+    gone = whole_runs.unionByName(single).groupBy("doc").agg(F.collect_list("run").alias("runs"))
+    cut = work.select("doc", "text").join(gone, "doc").mapInArrow(
         _remove, "doc long, removed array<struct<start:int,stop:int>>, kept string"
     )
     cut = written(cut.select("doc", "removed", F.sha2("kept", 256).alias("kept_sha256")), "cut").dropDuplicates(["doc"])
