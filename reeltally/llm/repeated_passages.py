@@ -10,8 +10,8 @@ equal symbols and then pairs of neighbours get a name made from what they
 stand for, so equal word sequences get equal names in every document, but for
 symbols at their edges. For each symbol the rounds track which words decided
 it. A window owns the symbols decided by its words alone, and equal windows
-own the same ones; the least name is the window's mark. Only windows whose
-mark occurs elsewhere are then compared: first whole runs of neighbouring
+own the same ones; the least and the greatest name together are the window's
+mark. Only windows whose mark occurs elsewhere are then compared: first whole runs of neighbouring
 windows with one mark, which settles copied passages at a row for each run, and
 then the single windows of what is left, by a hash of all words.
 """
@@ -76,8 +76,9 @@ def window_marks(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
     high = np.cumsum(np.bincount(last, minlength=size + 1))[at + WINDOW]
     owned = low < high
     edges = np.stack([np.where(owned, low, 0), np.where(owned, high, 1)], axis=1).ravel()
-    least = np.minimum.reduceat(np.append(names, names[-1:]), edges)[::2]
-    return starts, np.where(owned, least, hashes), hashes
+    names = np.append(names, names[-1:])
+    least, greatest = (best.reduceat(names, edges)[::2] for best in (np.minimum, np.maximum))
+    return starts, np.where(owned, mix(least * np.uint64(3) + greatest), hashes), hashes
 
 
 def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
