@@ -11,9 +11,10 @@ stand for, so equal word sequences get equal names in every document, but for
 symbols at their edges. For each symbol the rounds track which words decided
 it. A window owns the symbols decided by its words alone, and equal windows
 own the same ones; the least and the greatest name together are the window's
-mark. Only windows whose mark occurs elsewhere are then compared: first whole runs of neighbouring
-windows with one mark, which settles copied passages at a row for each run, and
-then the single windows of what is left, by a hash of all words.
+mark. Only windows whose mark occurs elsewhere are then compared: first whole
+runs of neighbouring windows with one mark, which settles copied passages at a
+row for each run, and then the single windows of what is left, by a hash of
+all words.
 """
 
 from __future__ import annotations
