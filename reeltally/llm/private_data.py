@@ -34,7 +34,8 @@ IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 CONTEXT = 60  # characters on either side of an entity
 TERM = r"(?<=\P{L})\p{L}{3,}+(?=\P{L})"
-MIN_CONTEXTS = 4  # different contexts that a word and an entity must share
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"  # whole phrases look like words
+DISCOUNT = 2 / 3  # of one shared context, which may be chance: the fewer there are, the less they show
 GENERALISE_FROM = 0.8
 REMOVE_FROM = 0.95
 
@@ -105,7 +106,11 @@ def _term_counts(docs: DataFrame) -> DataFrame:
 def disclosing_terms(docs: DataFrame, marked: DataFrame) -> DataFrame:
     """Spans of words that disclose an entity they stand beside: ``row`` and ``terms``.
 
-    Copies of a text support a word only once, since contexts must differ.
+    A word may share a single context with its entity. The shared documents
+    are discounted by the number of different contexts, so that one context
+    discloses only if the word is rare in a corpus large enough to tell, and
+    copies of a text count as one context. In scripts without spaces nearly
+    every phrase is unique, so there a phrase must share two.
     """
     # A space at either end stands for the edge of the text, so that cut words are told from whole ones.
     padded = F.concat(F.lit(" "), F.col("context"), F.lit(" "))
@@ -124,7 +129,8 @@ def disclosing_terms(docs: DataFrame, marked: DataFrame) -> DataFrame:
     pairs = (
         beside.groupBy("entity", "term")
         .agg(F.countDistinct("row").alias("n_both"), F.countDistinct("context").alias("n_contexts"))
-        .where(F.col("n_contexts") >= MIN_CONTEXTS)
+        .where((F.col("n_contexts") > 1) | ~F.col("term").rlike(UNSPACED))
+        .withColumn("n_both", F.col("n_both") * (1 - DISCOUNT / F.col("n_contexts")))
         .withColumn("term_hash", F.xxhash64("term"))
     )
     total = docs.agg(F.count(F.lit(1)).alias("total"))
