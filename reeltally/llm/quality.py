@@ -2,7 +2,8 @@
 
 The statistics are plain counts over a text's words and lines. A fixed rule
 fails texts that are very short or repeat themselves. All others are judged
-against documents of their own language and source: a minimum covariance
+against documents of their own language and source, and the fewer there are,
+the more also against those of the language and of the whole corpus: a minimum covariance
 determinant fit finds the centre and spread of the statistics over the most
 concentrated part of the group, which a minority of junk cannot shift, and a
 document too far from that centre, in Mahalanobis distance, is rejected.
@@ -33,7 +34,7 @@ PRIOR_LENGTH = 6.0
 
 KEPT_SHARE = 0.75  # part of a group that a fit trusts
 STEPS = 3
-MIN_GROUP = 200  # smaller groups are judged by the fit of the whole corpus
+PRIOR_DOCUMENTS = 150  # what a wider group's fit weighs when it is mixed with a narrower one's
 CHI2_MEDIAN = 3.3567  # of four degrees of freedom
 MAX_DISTANCE = 43.0  # squared; normal measures exceed it once in 10^8 documents
 
@@ -143,46 +144,74 @@ def squared_distance(names: Sequence[str]) -> Column:
 
 
 def group_key(columns: Sequence[str]) -> Column:
-    return F.to_json(F.struct(*columns))
+    """A key for the values of the columns; keys of different numbers of columns differ."""
+    return F.concat(F.lit(f"{len(columns)}:"), F.to_json(F.struct(*columns)) if columns else F.lit(""))
+
+
+def _mixed(own: DataFrame, level: int) -> DataFrame:
+    """Mix the fit in the columns of a level with the one in ``mean_*`` and ``cov_*``, by the level's size.
+
+    The difference of the centres adds to the spread, most where neither fit
+    outweighs the other: a few documents move the limits, many set them.
+    """
+    size = len(MEASURES)
+    share = F.coalesce(F.col(f"fit_{level}.n") / (F.col(f"fit_{level}.n") + PRIOR_DOCUMENTS), F.lit(0.0))
+    apart = [F.coalesce(F.col(f"fit_{level}.mean_{i}") - F.col(f"mean_{i}"), F.lit(0.0)) for i in range(size)]
+    mixed = {f"mean_{i}": F.col(f"mean_{i}") + share * apart[i] for i in range(size)}
+    for i in range(size):
+        for j in range(i + 1):
+            cov = F.col(f"cov_{i}_{j}")
+            change = F.coalesce(F.col(f"fit_{level}.cov_{i}_{j}") - cov, F.lit(0.0))
+            mixed[f"cov_{i}_{j}"] = cov + share * change + share * (1 - share) * apart[i] * apart[j]
+    return own.withColumns(mixed)
 
 
 def fit_groups(counts: DataFrame, group_columns: Sequence[str] = ("lang", "source")) -> DataFrame:
     """Fit the centre and spread of the measures for every group: one row per ``group_key``.
 
     ``counts`` holds one row per document with the columns of ``with_counts``.
-    The fit starts from all documents that pass the fixed rule. Each step
+    The corpus, each language and each source of a language get a fit of their
+    own. It starts from all documents that pass the fixed rule. Each step
     keeps the three quarters of a group that lie closest to the current
     centre and fits them anew, which can only lower the covariance
-    determinant. Groups of under ``MIN_GROUP`` documents take the fit of the
-    whole corpus; null counts as a group of its own.
+    determinant. Each fit is then mixed with that of the wider group, which
+    weighs as much as ``PRIOR_DOCUMENTS`` documents. Null counts as a group of
+    its own.
     """
     names, resolutions = list(MEASURES), list(MEASURES.values())
-    keys = F.explode(F.array(F.lit("all"), group_key(group_columns))).alias("group")
-    rows = counts.where(~fails_rule()).select(keys, *(m.alias(n) for n, m in measures().items()))
+    pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
+    levels = [group_key(group_columns[:k]) for k in range(len(group_columns) + 1)]
+    rows = counts.where(~fails_rule()).select(F.explode(F.array(*levels)).alias("group"), *(m.alias(n) for n, m in measures().items()))
+    rows = written(rows, "measures")
     moments = [F.count(F.lit(1)).alias("n")]
     moments += [F.avg(n).alias(f"mean_{i}") for i, n in enumerate(names)]
-    moments += [F.covar_pop(a, b).alias(f"cov_{i}_{j}") for i, a in enumerate(names) for j, b in enumerate(names[: i + 1])]
+    moments += [F.covar_pop(names[i], names[j]).alias(f"cov_{i}_{j}") for i, j in pairs]
 
     # Start from medians, which junk shifts little, with the resolutions as the only spread.
     middle = [F.percentile_approx(n, 0.5).alias(f"mean_{i}") for i, n in enumerate(names)]
-    flat = [F.lit(0.0).alias(f"cov_{i}_{j}") for i in range(len(names)) for j in range(i + 1)]
-    fit = written(_factor(rows.groupBy("group").agg(*middle, *flat), resolutions), "fit")
+    flat = [F.lit(0.0).alias(f"cov_{i}_{j}") for i, j in pairs]
+    fit = written(_factor(rows.groupBy("group").agg(F.count(F.lit(1)).alias("n"), *middle, *flat), resolutions), "fit")
+    distance = squared_distance(names).alias("distance")
     for _ in range(STEPS):
-        placed = rows.join(fit, "group").select("group", *names, squared_distance(names).alias("distance"))
-        near = placed.groupBy("group").agg(F.percentile_approx("distance", KEPT_SHARE).alias("radius"))
-        inside = placed.join(near, "group").where("distance <= radius")
+        near = rows.join(fit, "group").select("group", distance).groupBy("group").agg(F.percentile_approx("distance", KEPT_SHARE).alias("radius"))
+        inside = rows.join(written(fit.join(near, "group"), "fit"), "group").where(distance <= F.col("radius"))
         fit = written(_factor(inside.groupBy("group").agg(*moments), resolutions), "fit")
 
-    # The inner part of a group is narrower than the group: scale distances to the median expected of them.
-    placed = rows.join(fit, "group").select("group", squared_distance(names).alias("distance"))
-    scale = placed.groupBy("group").agg(
+    # The inner part of a group is narrower than the group: scale its spread to the median distance expected.
+    scale = rows.join(fit, "group").select("group", distance).groupBy("group").agg(
         F.greatest(F.percentile_approx("distance", 0.5) / CHI2_MEDIAN, F.lit(1.0)).alias("scale")
     )
-    fits = fit.join(scale, "group")
-    every = counts.select(group_key(group_columns).alias("group_key")).distinct()
-    large = fits.where(F.col("n") >= MIN_GROUP * KEPT_SHARE).select(F.col("group").alias("group_key"), F.col("group").alias("own"))
-    chosen = every.join(large, "group_key", "left").select("group_key", F.coalesce("own", F.lit("all")).alias("group"))
-    return written(chosen.join(fits, "group", "left").drop("group"), "fit")
+    spread = [((F.col(f"cov_{i}_{j}") + (resolutions[i] ** 2 if i == j else 0.0)) * F.col("scale")).alias(f"cov_{i}_{j}") for i, j in pairs]
+    fits = written(fit.join(scale, "group").select("group", F.struct("n", *(f"mean_{i}" for i in range(len(names))), *spread).alias("fit")), "fit")
+
+    mixed = counts.groupBy(*(key.alias(f"key_{k}") for k, key in enumerate(levels))).agg(F.count(F.lit(1)).alias("n"))
+    for k in range(len(levels)):
+        mixed = mixed.join(fits.select(F.col("group").alias(f"key_{k}"), F.col("fit").alias(f"fit_{k}")), f"key_{k}", "left")
+    mixed = mixed.select("*", *(F.col(f"fit_0.{c}") for c in [f"mean_{i}" for i in range(len(names))] + [f"cov_{i}_{j}" for i, j in pairs]))
+    for k in range(1, len(levels)):
+        mixed = _mixed(mixed, k)
+    mixed = mixed.withColumnRenamed(f"key_{len(group_columns)}", "group_key").drop(*(f"key_{k}" for k in range(len(group_columns))), *(f"fit_{k}" for k in range(len(levels))))
+    return written(_factor(written(mixed, "fit"), [0.0] * len(names)), "fit")
 
 
 def with_verdict(counts: DataFrame, fits: DataFrame, group_columns: Sequence[str] = ("lang", "source")) -> DataFrame:
@@ -194,7 +223,7 @@ def with_verdict(counts: DataFrame, fits: DataFrame, group_columns: Sequence[str
     """
     judged = counts.withColumn("group_key", group_key(group_columns)).withColumns(measures()).join(fits, "group_key", "left")
     return (
-        judged.withColumn("distance", squared_distance(list(MEASURES)) / F.col("scale"))
+        judged.withColumn("distance", squared_distance(list(MEASURES)))
         .withColumn("base_failed", fails_rule())
         .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE))
         .select(*counts.columns, "base_failed", "distance", "kept")
