@@ -2,12 +2,12 @@
 
 Four patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers. Removing those alone can leave words that still identify the person,
-such as a name that always stands beside one address. The corpus tells which:
-for a word and a protected entity that share contexts, the pointwise mutual
+such as a name that always stands with one address. The corpus tells which:
+for a word and a protected entity that share documents, the pointwise mutual
 information over documents, divided by the entity's own information, is the
 part of the entity that the word discloses (1: the word occurs only with this
-entity). Words above one threshold are replaced by a general label in these
-contexts, those above a higher one are removed.
+entity). Words above one threshold are replaced by a general label wherever
+they stand in these documents, those above a higher one are removed.
 
 Everything here is DataFrame expressions. Positions count code points from 0,
 with the end exclusive.
@@ -15,6 +15,9 @@ with the end exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,10 +35,9 @@ PATTERNS = {
 NEEDED = {"email": "@", "ip": ".", "card": "", "phone": "+"}  # a text without this has no match
 IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
-CONTEXT = 60  # characters on either side of an entity
-TERM = r"(?<=\P{L})\p{L}{3,}+(?=\P{L})"
+TERM = r"\p{L}{3,}+"
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"  # whole phrases look like words
-DISCOUNT = 2 / 3  # of one shared context, which may be chance: the fewer there are, the less they show
+DISCOUNT = 2 / 3  # of one shared text, which may be chance: the fewer there are, the less they show
 GENERALISE_FROM = 0.8
 REMOVE_FROM = 0.95
 
@@ -65,7 +67,7 @@ def _valid(kind: str, value: Column) -> Column:
 SPAN = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
-def located(text: Column, kind: str, pattern: str) -> Column:
+def located(text: Column, kind: str, pattern: str, valid: Callable[[Column], Column]) -> Column:
     """The valid matches of a pattern, leftmost first without overlap, as an array of spans.
 
     Splitting at the matches gives the text between them; the running length
@@ -79,7 +81,7 @@ def located(text: Column, kind: str, pattern: str) -> Column:
         start = state["at"] + F.length(part["gap"])
         end = start + F.coalesce(F.length(part["value"]), F.lit(0))
         span = F.struct(start.alias("start"), F.lit(number).alias("kind"), end.alias("end"), part["value"].alias("value"))
-        found = F.when(part["value"].isNotNull() & _valid(kind, part["value"]), F.array_append(state["found"], span))
+        found = F.when(part["value"].isNotNull() & valid(part["value"]), F.array_append(state["found"], span))
         return F.struct(end.alias("at"), found.otherwise(state["found"]).alias("found"))
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found"))
@@ -90,74 +92,73 @@ def base_spans(text: Column) -> Column:
     """Spans of the four patterns in a text, by start and kind; none for null."""
     none = F.array().cast(SPAN)
     found = [
-        F.when(F.contains(text, F.lit(NEEDED[kind])) & text.rlike(pattern), located(text, kind, pattern)).otherwise(none)
+        F.when(F.contains(text, F.lit(NEEDED[kind])) & text.rlike(pattern), located(text, kind, pattern, partial(_valid, kind))).otherwise(none)
         for kind, pattern in PATTERNS.items()
     ]
     return F.sort_array(F.concat(*found))
 
 
+def _terms(text: Column) -> Column:
+    """The different words of a text, in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.lower))
+
+
 def _term_counts(docs: DataFrame) -> DataFrame:
     """For the hash of each word of the corpus, the number of documents that hold it."""
-    words = F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))
-    hashes = docs.select(F.explode(F.transform(words, lambda w: F.xxhash64(w))).alias("term_hash"))
+    hashes = docs.select(F.explode(F.transform(_terms(F.col("text")), lambda w: F.xxhash64(w))).alias("term_hash"))
     return hashes.groupBy("term_hash").agg(F.count(F.lit(1)).alias("n_term"))
 
 
 def disclosing_terms(docs: DataFrame, marked: DataFrame) -> DataFrame:
-    """Spans of words that disclose an entity they stand beside: ``row`` and ``terms``.
+    """Spans of words that disclose an entity of their document: ``row`` and ``terms``.
+
+    ``marked`` holds the documents with entities: ``row``, ``spans``, and
+    ``rest``, the text with blanks in place of the entities. Words count
+    wherever they stand in these texts, and are marked at every place.
 
-    A word may share a single context with its entity. The shared documents
-    are discounted by the number of different contexts, so that one context
-    discloses only if the word is rare in a corpus large enough to tell, and
-    copies of a text count as one context. In scripts without spaces nearly
-    every phrase is unique, so there a phrase must share two.
+    A word may share a single text with its entity. The shared documents are
+    discounted by the number of different texts, so that one text discloses
+    only if the word is rare in a corpus large enough to tell, and copies of
+    a text count as one. In scripts without spaces nearly every phrase is
+    unique, so there a phrase must share two.
     """
-    # A space at either end stands for the edge of the text, so that cut words are told from whole ones.
-    padded = F.concat(F.lit(" "), F.col("context"), F.lit(" "))
-    context = marked.select("row", "spans", F.explode("contexts").alias("c")).select("row", "spans", "c.*")
-    beside = context.select(
-        "row", "spans", "entity", F.xxhash64("context").alias("context"), "from",
-        F.explode(located(padded, "term", TERM)).alias("t"),
-    ).select(
-        "row", "spans", "entity", "context",
-        F.lower("t.value").alias("term"),
-        (F.col("from") + F.col("t.start") - 1).alias("start"),
-        (F.col("from") + F.col("t.end") - 1).alias("end"),
-    ).where("not exists(spans, s -> s.start < end and start < s.end)")
-
-    entities = context.groupBy("entity").agg(F.countDistinct("row").alias("n_entity"))
+    # Entities of the same documents share all counts, so one of them stands for all: a long list of addresses
+    # in one document does not multiply its words.
+    names = F.array_distinct(F.transform("spans", lambda s: F.xxhash64(s["kind"], F.lower(s["value"]))))
+    places = marked.select("row", F.explode(names).alias("name"))
+    same = places.groupBy("name").agg(F.count(F.lit(1)).alias("n_entity"), F.bit_xor(F.xxhash64("row")).alias("entity"))
+    entities = places.join(same, "name").groupBy("row").agg(F.collect_set(F.struct("entity", "n_entity")).alias("entities"))
+    beside = (
+        marked.join(written(entities, "entities"), "row")
+        .select("row", "entities", F.xxhash64("rest").alias("text_hash"), F.explode(_terms(F.col("rest"))).alias("term"))
+        .select("row", "text_hash", "term", F.inline("entities"))
+    )
     pairs = (
-        beside.groupBy("entity", "term")
-        .agg(F.countDistinct("row").alias("n_both"), F.countDistinct("context").alias("n_contexts"))
-        .where((F.col("n_contexts") > 1) | ~F.col("term").rlike(UNSPACED))
-        .withColumn("n_both", F.col("n_both") * (1 - DISCOUNT / F.col("n_contexts")))
+        beside.groupBy("entity", "n_entity", "term")
+        .agg(F.count(F.lit(1)).alias("n_both"), F.countDistinct("text_hash").alias("n_texts"))
+        .where((F.col("n_texts") > 1) | ~F.col("term").rlike(UNSPACED))
+        .withColumn("n_both", F.col("n_both") * (1 - DISCOUNT / F.col("n_texts")))
         .withColumn("term_hash", F.xxhash64("term"))
     )
-    total = docs.agg(F.count(F.lit(1)).alias("total"))
-    information = F.log2(F.col("total") / F.col("n_entity"))
-    shared = F.log2(F.col("n_both") * F.col("total") / (F.col("n_term") * F.col("n_entity")))
+    total = F.lit(docs.count())
+    information = F.log2(total / F.col("n_entity"))
+    shared = F.log2(F.col("n_both") * total / (F.col("n_term") * F.col("n_entity")))
     flagged = (
         pairs.join(_term_counts(docs), "term_hash")
-        .join(entities, "entity")
-        .withColumn("total", F.lit(total.first()["total"]))
         .withColumn("disclosure", F.when(information > 0, shared / information))
         .where(F.col("disclosure") >= GENERALISE_FROM)
-        .select("entity", "term", "disclosure")
-    )
-    span = F.struct(
-        F.col("start").cast("int").alias("start"),
-        F.lit(KINDS.index("term")).alias("kind"),
-        F.col("end").cast("int").alias("end"),
-        F.when(F.col("disclosure") >= REMOVE_FROM, "").otherwise("[TERM]").alias("value"),
+        .select("entity", "term", "term_hash", "disclosure")
     )
-    # A word beside two entities gets one span: min prefers its removal.
-    return (
+    removed = F.when(F.col("disclosure") >= REMOVE_FROM, F.col("term_hash"))
+    found = (
         beside.join(flagged, ["entity", "term"])
-        .groupBy("row", "start")
-        .agg(F.min(span).alias("span"))
         .groupBy("row")
-        .agg(F.collect_list("span").alias("terms"))
+        .agg(F.collect_set("term_hash").alias("flagged"), F.collect_set(removed).alias("removed"))
     )
+    within = lambda hashes, word: F.array_contains(hashes, F.xxhash64(F.lower(word)))
+    at = located(F.col("rest"), "term", TERM, lambda word: within(F.col("flagged"), word))
+    labelled = F.transform(at, lambda s: s.withField("value", F.when(within(F.col("removed"), s["value"]), "").otherwise("[TERM]")))
+    return marked.join(found, "row").select("row", labelled.alias("terms"))
 
 
 def mark_private(docs: DataFrame, keep: list[str]) -> DataFrame:
@@ -168,15 +169,11 @@ def mark_private(docs: DataFrame, keep: list[str]) -> DataFrame:
     row that goes in; a null text has no spans.
     """
     text = F.col("text")
-    around = lambda s: F.struct(
-        F.lower(s["value"]).alias("entity"),
-        F.greatest(s["start"] - CONTEXT, F.lit(0)).alias("from"),
-        F.substring(text, F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1, s["end"] - F.greatest(s["start"] - CONTEXT, F.lit(0)) + CONTEXT).alias("context"),
-    )
+    blank = lambda rest, s: F.overlay(rest, F.repeat(F.lit(" "), s["end"] - s["start"]), s["start"] + 1)
     marked = written(
         docs.select(F.struct(*keep).alias("doc"), "text", F.monotonically_increasing_id().alias("row"))
         .withColumn("spans", base_spans(text))
-        .withColumn("contexts", F.transform("spans", around))
+        .withColumn("rest", F.when(F.size("spans") > 0, F.aggregate("spans", text, blank)))
         .drop("text"),
         "private",
     )
