@@ -12,12 +12,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.llm import language_id, merge_queue, near_duplicates, phrase_index, private_data, quality, repeated_passages, token_counts, token_files, url_rules
+from reeltally.llm import language_id, merge_queue, near_duplicates, phrase_index, private_data, quality, repeated_passages, token_counts, token_files, url_rules, vector_search, whitening
 from reeltally.llm.storage import new_folder, send_package
 from reeltally.llm.url_rules import Rule
 
 END_OF_DOCUMENT = 1
 TOKEN_LIMIT = 512
+NEIGHBOURS = 5
+COMPONENTS = 32
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -125,3 +127,13 @@ def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
     found = repeated_passages.repeated_passages(_table(spark, folder, "documents"))
     removed = F.aggregate("removed", F.lit(0), lambda n, r: n + r["stop"] - r["start"])
     return found.select("doc_id", "n_words", removed.cast("long").alias("n_removed"), "kept_sha256")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the nearest other embeddings of every fiftieth one, by inner product."""
+    return vector_search.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, NEIGHBOURS)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Whiten all embeddings by their leading principal components."""
+    return whitening.whiten(_table(spark, folder, "embeddings"), COMPONENTS)
