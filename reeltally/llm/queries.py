@@ -12,7 +12,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.llm import language_id, merge_queue, near_duplicates, phrase_index, private_data, quality, repeated_passages, token_counts, token_files, url_rules, vector_search, whitening
+from reeltally.llm import (
+    conversation_repair,
+    language_id,
+    merge_queue,
+    near_duplicates,
+    phrase_index,
+    private_data,
+    quality,
+    repeated_passages,
+    token_counts,
+    token_files,
+    url_rules,
+    vector_search,
+    whitening,
+)
 from reeltally.llm.storage import new_folder, send_package
 from reeltally.llm.url_rules import Rule
 
@@ -137,3 +151,23 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Whiten all embeddings by their leading principal components."""
     return whitening.whiten(_table(spark, folder, "embeddings"), COMPONENTS)
+
+
+def conversation_audit(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Repair the given turns: faults and cheapest edits of each conversation, and a digest of its repaired text.
+
+    ``conversations`` lists the ids to report; one without turns has no faults and no edits.
+    """
+    send_package(turns.sparkSession)
+    report, repaired = conversation_repair.repair(turns)
+    same = F.col("id").eqNullSafe(F.col("conv_id"))
+    digests = conversation_repair.text_digests(repaired)
+    ids = conversations.select(F.col("conv_id").alias("id")).distinct()
+    found = ids.join(report, same, "left").drop("conv_id").join(digests, same, "left")
+    numbers = ("gaps", *conversation_repair.COUNTS, "cost")
+    return found.select(
+        F.col("id").alias("conv_id"),
+        *(F.coalesce(c, F.lit(0)).alias(c) for c in numbers),
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("digest", _sha256(F.lit(""))).alias("repaired_sha256"),
+    )
