@@ -107,6 +107,7 @@ def _within(turns: list[Turn], least: list[int], start: int, ends: tuple[int, ..
     failed: dict[tuple[int, int], int] = {}
     letters: list[str] = []
     missing = inf
+    last = ends[0] if ends[0] == ends[-1] <= SYSTEM else ASSISTANT  # there is no way back to a start without user turns
     open_places = [(0, start, budget, _edits(turns, 0, start, closing))]
     while open_places:
         place, state, left, edits = open_places[-1]
@@ -119,6 +120,8 @@ def _within(turns: list[Turn], least: list[int], start: int, ends: tuple[int, ..
             continue
         letter, cost, place, state = edit
         left -= cost
+        if state > last:
+            continue
         if left < least[place]:
             missing = min(missing, least[place] - left)
         elif failed.get((place, state), -1) < left:
@@ -142,6 +145,9 @@ def cheapest_edits(turns: list[Turn], start: int = NOTHING, end: int | None = No
     if not turns:
         return 0, ""
     least = least_costs(turns)
+    if end in (NOTHING, SYSTEM):  # all turns go, but for one that may open the conversation
+        kept = DELETE if start != end else 0
+        least = [max(bound, DELETE * (len(turns) - place) - kept) for place, bound in enumerate(least)]
     budget = least[0]
     while True:
         letters, missing = _within(turns, least, start, COMPLETE if end is None else (end,), end is None, budget)
