@@ -1,5 +1,7 @@
-"""Command line: list the jobs, or run one over a folder of raw inputs.
+"""Command line: list the jobs, run one over a folder of raw inputs, or refresh an output folder from CSV exports.
 
+    python -m reeltally refresh --catalog films.csv --credits credits.csv --index cpi.csv --output /data/movies
+    python -m reeltally query "SELECT * FROM bar_revenue_by_director" --folder /data/movies
     python -m reeltally list
     python -m reeltally run bar_revenue_by_director --input /data/dump --show 20
     python -m reeltally run curated_movies --input /data/dump --output /data/out/curated
@@ -47,12 +49,36 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"), help="output format")
     run.add_argument("--show", type=int, default=20, help="rows to show when no output is given")
     run.add_argument("--export-folder", help="folder for the one-file CSV export, for jobs that write one")
-    run.add_argument("--master", help="Spark master, when not started by spark-submit")
+    refresh = commands.add_parser("refresh", help="curate movies from CSV exports into a folder")
+    for name in ("catalog", "credits", "index"):
+        refresh.add_argument(f"--{name}", required=True, help=f"CSV file or folder of the {name}")
+    refresh.add_argument("--output", required=True, help="folder for the served table and the export; replaced if it exists")
+    query = commands.add_parser("query", help="query the dashboard views over a refreshed folder")
+    query.add_argument("sql", help="the query; its tables are the dashboard views")
+    query.add_argument("--folder", required=True, help="output folder of an earlier refresh")
+    query.add_argument("--show", type=int, default=20, help="rows to show")
+    for command in (run, refresh, query):
+        command.add_argument("--master", help="Spark master, when not started by spark-submit")
     return parser
 
 
+def _refresh_or_query(args: argparse.Namespace) -> int:
+    from reeltally.plans.csv_refresh import open_views, refresh_from_csv
+    from reeltally.session import build_session
+
+    spark = build_session(args.master)
+    if args.command == "refresh":
+        refresh_from_csv(spark, args.catalog, args.credits, args.index, args.output)
+    else:
+        open_views(spark, args.folder)
+        spark.sql(args.sql).show(args.show, truncate=False)
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
+    if args.command in ("refresh", "query"):
+        return _refresh_or_query(args)
     registry = available_jobs()
     if args.command == "list":
         print("\n".join(registry))

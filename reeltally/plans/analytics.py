@@ -227,3 +227,69 @@ def certificate_mix_by_year(curated: DataFrame) -> DataFrame:
         .withColumn("share", F.col("films") / F.col("_year_films"))
         .drop("_year_films")
     )
+
+
+def curated_movies_by_decade(curated: DataFrame) -> DataFrame:
+    """Films and their base-month revenue per release decade and certificate class."""
+    decade = (F.floor(F.year("release_date") / 10) * 10).cast("int")
+    films = _once_per_film(curated.withColumn("decade", decade), ["decade", "certificate"], ("revenue_adjusted_cpi",))
+    return films.groupBy("decade", "certificate").agg(
+        F.count(F.lit(1)).alias("films"), F.sum("revenue_adjusted_cpi").alias("revenue_adjusted")
+    )
+
+
+def director_trailing_revenue(curated: DataFrame, months: int = 12) -> DataFrame:
+    """Each director's films and base-month revenue over the last ``months`` months, for every month that has any.
+
+    A director's films are added up by month first; each month then counts in
+    its own window and in those of the months after it.
+    """
+    rows = curated.where(F.col("director").isNotNull())
+    films = _once_per_film(rows, ["director", "release_month"], ("revenue_adjusted_cpi",))
+    monthly = films.groupBy("director", "release_month").agg(
+        F.count(F.lit(1)).alias("films"), F.sum("revenue_adjusted_cpi").alias("revenue_adjusted")
+    )
+    later = F.explode(F.sequence(F.lit(0), F.lit(months - 1)))
+    windows = monthly.select("*", later.alias("later")).withColumn("month", F.add_months("release_month", F.col("later")))
+    return windows.groupBy("director", "month").agg(
+        F.sum("films").alias("films"), F.sum("revenue_adjusted").alias("revenue_adjusted")
+    )
+
+
+def release_competition(curated: DataFrame, days: int = 14) -> DataFrame:
+    """Per film: how many others of a shared genre opened within ``days`` days, and their base-month revenue.
+
+    Films with the same genres and release date have the same rivals, so they
+    are first added up to one cell. Cells meet by genre and by a block of
+    dates a window wide; two cells that share several genres count in the
+    first of them only. The work depends on the number of dates and genre
+    combinations, not on the number of films squared. Revenues are added as
+    decimals, so that a film's own can be taken off again exactly.
+    """
+    revenue = F.coalesce(F.col("revenue_adjusted_cpi").cast("decimal(38,9)"), F.lit(0).cast("decimal(38,9)"))
+    films = curated.groupBy(*FILM_KEY).agg(
+        F.first("release_date").alias("release_date"),
+        F.first("revenue_adjusted_cpi").alias("revenue_adjusted_cpi"),
+        F.sort_array(F.collect_set("genre_new")).alias("genres"),
+    )
+    cells = films.groupBy("release_date", "genres").agg(F.count(F.lit(1)).alias("n"), F.sum(revenue).alias("total"))
+    day = F.unix_date("release_date")
+    width = 2 * days + 1
+    block = lambda d: F.floor(d / width)
+    asking = cells.select("release_date", "genres", F.explode("genres").alias("genre"))
+    asking = asking.select("*", F.explode(F.sequence(block(day - days), block(day + days))).alias("block"))
+    others = cells.select(
+        F.col("release_date").alias("other_date"), F.col("genres").alias("other_genres"), "n", "total", F.explode("genres").alias("genre"), block(day).alias("block")
+    )
+    near = F.abs(F.datediff("other_date", "release_date")) <= days
+    first_shared = F.col("genre") == F.array_min(F.array_intersect("genres", "other_genres"))
+    rivals = asking.join(others, ["genre", "block"]).where(near & first_shared).groupBy("release_date", "genres").agg(
+        F.sum("n").alias("n"), F.sum("total").alias("total")
+    )
+    return films.join(rivals, ["release_date", "genres"]).select(
+        *FILM_KEY,
+        "release_date",
+        F.col("revenue_adjusted_cpi").alias("revenue_adjusted"),
+        (F.col("n") - 1).alias("rivals"),
+        (F.col("total") - revenue).cast("double").alias("rivals_revenue_adjusted"),
+    )

@@ -25,6 +25,7 @@ from reeltally.operators.inflation import (
     with_factors,
 )
 from reeltally.operators.linking import ambiguous_links, join_title_runtime, link_rate_by_year, unmatched_films
+from reeltally.operators.proposals import misspelled_title_links, nearest_runtime_links
 from reeltally.operators.quality import quarantine_catalog, quarantine_credits
 from reeltally.plans import analytics, reports
 from reeltally.plans.audit import curation_drop_audit
@@ -257,6 +258,21 @@ def certificate_mix_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.certificate_mix_by_year(curated_rows(spark, folder))
 
 
+def curated_movies_by_decade_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Base-month revenue and films per release decade and certificate class."""
+    return analytics.curated_movies_by_decade(curated_rows(spark, folder))
+
+
+def director_trailing_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each director's base-month revenue over the last 12 months, month by month."""
+    return analytics.director_trailing_revenue(curated_rows(spark, folder))
+
+
+def release_competition_job(spark: SparkSession, folder: str, days: int = 14) -> DataFrame:
+    """Films of a shared genre that opened around each film's release, and what they earned."""
+    return analytics.release_competition(curated_rows(spark, folder), days)
+
+
 def collaborator_components_job(spark: SparkSession, folder: str) -> DataFrame:
     """Directors and stars grouped into connected collaboration networks."""
     kept = cred.dedupe_credits(prepared_credits(spark, folder))
@@ -291,6 +307,21 @@ def unmatched_released_films_job(spark: SparkSession, folder: str) -> DataFrame:
     return unmatched_films(films, credit_rows).select("title", "runtime", "release_date", "revenue")
 
 
+def _unlinked_films_and_records(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    films, credit_rows = _films_and_credit_rows(spark, folder)
+    return unmatched_films(films, credit_rows), cred.link_ready(cred.dedupe_credits(prepared_credits(spark, folder)))
+
+
+def nearest_runtime_links_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Credits records with the title of an unlinked film and the nearest runtime."""
+    return nearest_runtime_links(*_unlinked_films_and_records(spark, folder))
+
+
+def misspelled_title_links_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Credits records with the runtime of an unlinked film and a title that differs by a typing error or two."""
+    return misspelled_title_links(*_unlinked_films_and_records(spark, folder))
+
+
 def ambiguous_title_links_job(spark: SparkSession, folder: str) -> DataFrame:
     """Link keys shared by several films or several credits records."""
     records = cred.link_ready(cred.dedupe_credits(prepared_credits(spark, folder)))

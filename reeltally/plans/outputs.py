@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from reeltally.operators.catalog import FILM_COLUMNS, prepare_catalog
 from reeltally.operators.credits import genre_rows_from_prepared, strip_quote_columns
+from reeltally.operators.history import version_history
 from reeltally.operators.refresh import as_versions, latest_versions, upsert_versions
 from reeltally.plans import reports
+from reeltally.plans.changes import film_changes
 from reeltally.plans.curation import curate_movies, refresh_curated, serve_movies
 from reeltally.plans.jobs import CURATED_TABLE, SERVED_TABLE, curated_rows, prepared_catalog, prepared_credits
 from reeltally.plans.materialize import files_fingerprint
@@ -36,6 +38,7 @@ from reeltally.sources.workspace import work_dir
 EXPORT_FILE = "movies.csv"
 STAGED_TABLE = "movies_from_export"
 MERGED_CATALOG_TABLE = "film_catalog_merged"
+HISTORY_TABLE = "film_catalog_history"
 REPORTS_NAMESPACE = "reports"
 
 
@@ -201,15 +204,14 @@ def upsert_catalog_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     return merged.select(*CATALOG_COLUMNS, F.col("snapshot_ts").cast("timestamp").alias("snapshot_ts"))
 
 
-def refresh_movies_incremental_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Curated movies after the feed is merged into the catalog, replacing the curated table.
+def refreshed_rows(spark: SparkSession, folder: str, merged: DataFrame) -> DataFrame:
+    """The curated movies of a catalog that the feed was merged into.
 
     Starts from the curated rows of the base dump and recomputes only the
     link keys of records whose current version came from a feed (their old
     and new keys); only those records are cleaned again. The result equals
     a full recomputation over the merged catalog.
     """
-    merged = upsert_catalog_table(spark, folder)
     changed = merged.where(F.col("snapshot_ts").isNotNull()).select("id")
     new_rows = merged.join(changed, "id", "left_semi").drop("snapshot_ts")
     new_prepared = prepare_catalog(new_rows).select("id", *FILM_COLUMNS)
@@ -218,4 +220,20 @@ def refresh_movies_incremental_job(spark: SparkSession, folder: str) -> DataFram
     _, curated = refresh_curated(
         base_prepared, curated_rows(spark, folder), changed, new_prepared, credit_rows, load_index(spark, folder)
     )
-    return save_table(curated, CURATED_TABLE)
+    return curated
+
+
+def refresh_movies_incremental_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated movies after the feed is merged into the catalog, replacing the curated table."""
+    return save_table(refreshed_rows(spark, folder, upsert_catalog_table(spark, folder)), CURATED_TABLE)
+
+
+def refresh_change_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The films that the refresh feed would add to, remove from or change in the curated movies; publishes nothing."""
+    merged = upsert_versions(latest_versions(as_versions(load_catalog(spark, folder))), load_refresh(spark, folder))
+    return film_changes(curated_rows(spark, folder), refreshed_rows(spark, folder, merged))
+
+
+def catalog_version_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each catalog film with its period, written as a table."""
+    return save_table(version_history(load_catalog(spark, folder), load_refresh(spark, folder)), HISTORY_TABLE)

@@ -42,7 +42,7 @@ def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_export_text(spark, os.path.join(folder, f"{name}.csv"))
 
 
-def _typed(df: DataFrame, types: dict[str, str]) -> DataFrame:
+def typed(df: DataFrame, types: dict[str, str]) -> DataFrame:
     """Cast the named columns to their types and every other column to text."""
     return df.select(*[F.col(c).cast(types.get(c, "string")).alias(c) for c in df.columns])
 
@@ -50,22 +50,22 @@ def _typed(df: DataFrame, types: dict[str, str]) -> DataFrame:
 def load_catalog(spark: SparkSession, folder: str, name: str = CATALOG_TABLE) -> DataFrame:
     """Raw catalog records: ``id`` as bigint, every other column as text."""
     df = require_columns(_read(spark, folder, name), CATALOG_REQUIRED, name)
-    return _typed(df, {"id": "bigint"})
+    return typed(df, {"id": "bigint"})
 
 
 def load_credits(spark: SparkSession, folder: str, name: str = CREDITS_TABLE) -> DataFrame:
     """Raw credits records, every column as text."""
     df = require_columns(_read(spark, folder, name), CREDITS_REQUIRED, name)
-    return _typed(df, {})
+    return typed(df, {})
 
 
 def load_index(spark: SparkSession, folder: str, name: str = INDEX_TABLE) -> DataFrame:
     """Raw monthly price index: ``observation_date`` text, ``CPIAUCSL`` double."""
     df = require_columns(_read(spark, folder, name), INDEX_REQUIRED, name)
-    return _typed(df, {"CPIAUCSL": "double"})
+    return typed(df, {"CPIAUCSL": "double"})
 
 
 def load_refresh(spark: SparkSession, folder: str, name: str = REFRESH_TABLE) -> DataFrame:
     """Raw refresh feed: catalog columns as text plus the two zone-less timestamps."""
     df = require_columns(_read(spark, folder, name), REFRESH_REQUIRED, name)
-    return _typed(df, {"id": "bigint", "snapshot_ts": "timestamp_ntz", "ingested_at": "timestamp_ntz"})
+    return typed(df, {"id": "bigint", "snapshot_ts": "timestamp_ntz", "ingested_at": "timestamp_ntz"})

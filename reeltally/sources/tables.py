@@ -61,12 +61,9 @@ def table_property(spark: SparkSession, name: str, key: str) -> str | None:
     return next((r["value"] for r in rows if r["key"] == key), None)
 
 
-def replace_table_version(df: DataFrame, name: str, properties: dict[str, str] | None = None) -> DataFrame:
-    """Write ``df`` to a new version folder, then point table ``name`` at it."""
-    spark = df.sparkSession
+def point_table(spark: SparkSession, name: str, location: str, properties: dict[str, str] | None = None) -> DataFrame:
+    """Make table ``name`` show the Parquet files at ``location``; what it showed before stays where it is."""
     ensure_namespace(spark, name)
-    location = work_dir(spark, "tables", name.replace(".", "/"), f"v-{uuid.uuid4().hex}")
-    df.write.mode("errorifexists").parquet(location)
     props = ", ".join(f"'{k}' = '{v}'" for k, v in (properties or {}).items())
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
@@ -77,3 +74,11 @@ def replace_table_version(df: DataFrame, name: str, properties: dict[str, str] |
         clause = f" TBLPROPERTIES ({props})" if props else ""
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'{clause}")
     return spark.table(name)
+
+
+def replace_table_version(df: DataFrame, name: str, properties: dict[str, str] | None = None) -> DataFrame:
+    """Write ``df`` to a new version folder, then point table ``name`` at it."""
+    spark = df.sparkSession
+    location = work_dir(spark, "tables", name.replace(".", "/"), f"v-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(location)
+    return point_table(spark, name, location, properties)

@@ -15,19 +15,18 @@ starts clean. Late rows (``ingested_at`` long after ``snapshot_ts``) are never
 dropped: no watermark discards them, and the merges order versions by
 ``snapshot_ts``, not by arrival.
 
-The newest-version table is merge-on-read: a batch appends only its own
-newest version per id, and readers resolve the newest version over the base
-and all batch logs. The curated table keeps one full state folder per batch,
-but a batch recomputes only the link keys it touches and cleans only the
-records it changed. A table format with row-level MERGE would let those
-batches rewrite only the files they touch.
+The newest-version table and the curated table keep one full state folder per
+batch, and the named table is pointed at it as soon as it is written, so readers
+see every batch. A batch of the curated table recomputes only the link keys it
+touches and cleans only the records it changed. A table format with row-level
+MERGE would let those batches rewrite only the files they touch.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,9 +35,18 @@ from reeltally.operators import credits as cred
 from reeltally.operators.quality import catalog_problems
 from reeltally.operators.refresh import as_versions, latest_versions, upsert_versions
 from reeltally.plans.curation import refresh_curated
+from reeltally.plans.materialize import files_fingerprint
 from reeltally.schemas import CATALOG_COLUMNS, CATALOG_TEXT_COLUMNS, MOVIES_COLUMNS
-from reeltally.sources.raw import REFRESH_TABLE, load_catalog, load_index
-from reeltally.sources.tables import replace_table_version, save_table
+from reeltally.sources.raw import (
+    CATALOG_TABLE,
+    CREDITS_TABLE,
+    INDEX_TABLE,
+    REFRESH_TABLE,
+    load_catalog,
+    load_index,
+    table_path,
+)
+from reeltally.sources.tables import point_table, replace_table_version, save_table
 from reeltally.sources.workspace import work_dir
 
 # Declared schema of feed records: the catalog columns as text, the film id,
@@ -51,6 +59,7 @@ FEED_SCHEMA = T.StructType(
 
 # Tables that hold the streams' results after each run.
 LATEST_TABLE = "catalog_latest"
+STATUS_TABLE = "status_changes"
 QUARANTINE_TABLE = "quarantine.catalog_refresh"
 
 LATE_AFTER = "INTERVAL 24 HOURS"
@@ -68,9 +77,13 @@ def read_feed(spark: SparkSession, folder: str, max_files_per_trigger: int | Non
     return reader.parquet(f"{folder.rstrip('/')}/{REFRESH_TABLE}*")
 
 
-def state_dir(spark: SparkSession, job: str, feed_folder: str) -> str:
-    """The stable state folder of ``job`` for the feed in ``feed_folder``."""
-    key = hashlib.sha1(feed_folder.encode("utf-8")).hexdigest()[:16]
+def state_dir(spark: SparkSession, job: str, feed_folder: str, other_inputs: str = "") -> str:
+    """The stable state folder of ``job`` for the feed in ``feed_folder``.
+
+    ``other_inputs`` is a fingerprint of what else the job reads: when that is
+    replaced, the job starts afresh.
+    """
+    key = hashlib.sha1(f"{feed_folder}{other_inputs}".encode()).hexdigest()[:16]
     return work_dir(spark, "streams", job, key)
 
 
@@ -102,8 +115,9 @@ class BatchFolders:
         ids = [i for i in self._ids() if before is None or i < before]
         return self.path(ids[-1]) if ids else None
 
-    def all_paths(self) -> list[str]:
-        return [self.path(i) for i in self._ids()]
+    def all_paths(self, to: int | None = None) -> list[str]:
+        """Paths of all complete batch folders (up to batch ``to``, if given)."""
+        return [self.path(i) for i in self._ids() if to is None or i <= to]
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(self.path(batch_id))
@@ -123,38 +137,69 @@ def newest_versions(spark: SparkSession, seed: DataFrame, log: BatchFolders) ->
     return upsert_versions(seed, spark.read.parquet(*paths))
 
 
-def latest_catalog_stream(
-    spark: SparkSession,
-    feed_folder: str,
-    base: DataFrame | None = None,
-    job: str = "catalog_latest",
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Stream the feed into a table of the newest version per film id.
-
-    Each batch appends only its own newest version per id to a batch log
-    (work and storage proportional to the batch, not the table); the table
-    is the newest version per id over ``base`` and all logs, merged on read
-    with the same partial-aggregate dedupe as the batch merge. ``base``
-    optionally seeds the table with catalog rows (versions with a NULL
-    ``snapshot_ts``); without it the table holds feed rows only.
+def stream_catalog_latest_job(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the feed into a table of the newest record version per film id.
+
+    Each batch is merged into the state of the batch before, and the table
+    shows the result from then on.
     """
-    root = state_dir(spark, job, feed_folder)
-    log = BatchFolders(spark, f"{root}/log")
-    seed = base if base is not None else spark.createDataFrame([], FEED_SCHEMA).drop("ingested_at")
+    root = state_dir(spark, "catalog_latest", folder)
+    state = BatchFolders(spark, f"{root}/versions")
+    columns = [*CATALOG_COLUMNS, "snapshot_ts"]
+    nothing = spark.createDataFrame([], FEED_SCHEMA).select(*columns)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.write(latest_versions(batch.select(*CATALOG_COLUMNS, "snapshot_ts")), batch_id)
+        previous = state.latest(before=batch_id)
+        current = spark.read.parquet(previous) if previous else nothing
+        state.write(upsert_versions(current, batch), batch_id)
+        point_table(spark, LATEST_TABLE, state.path(batch_id))
 
-    _run(read_feed(spark, feed_folder, max_files_per_trigger=max_files_per_trigger), handle, f"{root}/checkpoint")
-    return newest_versions(spark, seed, log)
+    _run(read_feed(spark, folder, max_files_per_trigger=max_files_per_trigger), handle, f"{root}/checkpoint")
+    newest = state.latest()
+    latest = point_table(spark, LATEST_TABLE, newest) if newest else replace_table_version(nothing, LATEST_TABLE)
+    return latest.select(*CATALOG_COLUMNS, F.col("snapshot_ts").cast("timestamp").alias("snapshot_ts"))
 
 
-def stream_catalog_latest_job(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Newest record version per film id of the streamed refresh feed."""
-    latest = latest_catalog_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
-    latest = replace_table_version(latest, LATEST_TABLE)
-    return latest.select(*CATALOG_COLUMNS, F.col("snapshot_ts").cast("timestamp").alias("snapshot_ts"))
+def status_changes(versions: DataFrame) -> DataFrame:
+    """Per film id, how many versions have another status than the version before.
+
+    ``versions`` has ``id``, ``snapshot_ts`` (NULL for the base dump) and
+    ``status``, in any order and with repeats. A NULL status equals NULL only.
+    """
+    one_each = versions.groupBy("id", "snapshot_ts").agg(F.max(F.struct("status")).alias("record"))
+    before = F.lag("record").over(Window.partitionBy("id").orderBy(F.col("snapshot_ts").asc_nulls_first()))
+    changed = before.isNotNull() & ~F.col("record").eqNullSafe(before)
+    return one_each.select("id", changed.alias("changed")).groupBy("id").agg(F.count_if("changed").alias("status_changes"))
+
+
+def stream_refresh_counts_by_status_change_job(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Streaming monitor: how often each film's status changes from one snapshot to the next.
+
+    The state is every film's statuses by snapshot, so a late version takes
+    its place between earlier ones. A batch stores those it brings, counts the
+    films it touches again, and the table shows the new counts.
+    """
+    catalog = load_catalog(spark, folder)
+    root = state_dir(spark, "status_changes", folder, files_fingerprint(spark, [table_path(folder, CATALOG_TABLE)]))
+    seen = BatchFolders(spark, f"{root}/statuses")
+    counts = BatchFolders(spark, f"{root}/counts")
+    base = catalog.select("id", F.lit(None).cast("timestamp_ntz").alias("snapshot_ts"), "status")
+    nothing = spark.createDataFrame([], "id bigint, status_changes bigint")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        seen.write(batch.select("id", "snapshot_ts", "status").distinct(), batch_id)
+        touched = spark.read.parquet(seen.path(batch_id)).select("id").distinct()
+        known = base.unionByName(spark.read.parquet(*seen.all_paths(to=batch_id)))
+        previous = counts.latest(before=batch_id)
+        untouched = (spark.read.parquet(previous) if previous else nothing).join(touched, "id", "left_anti")
+        counts.write(untouched.unionByName(status_changes(known.join(touched, "id", "left_semi"))), batch_id)
+        point_table(spark, STATUS_TABLE, counts.path(batch_id))
+
+    _run(read_feed(spark, folder, max_files_per_trigger=max_files_per_trigger), handle, f"{root}/checkpoint")
+    newest = counts.latest()
+    return point_table(spark, STATUS_TABLE, newest) if newest else replace_table_version(nothing, STATUS_TABLE)
 
 
 def refresh_counts(parts: DataFrame) -> DataFrame:
@@ -245,7 +290,8 @@ def stream_curated_movies_job(spark: SparkSession, folder: str, max_files_per_tr
     """
     from reeltally.plans import jobs
 
-    root = state_dir(spark, "curated_movies", folder)
+    inputs = [table_path(folder, name) for name in (CATALOG_TABLE, CREDITS_TABLE, INDEX_TABLE)]
+    root = state_dir(spark, "curated_movies", folder, files_fingerprint(spark, inputs))
     versions = BatchFolders(spark, f"{root}/catalog")
     prepared = BatchFolders(spark, f"{root}/prepared")
     curated = BatchFolders(spark, f"{root}/curated")
@@ -272,10 +318,11 @@ def stream_curated_movies_job(spark: SparkSession, folder: str, max_files_per_tr
             current_prepared, current_curated, changed, new_prepared_rows, credit_rows, index
         )
         prepared.write(next_prepared, batch_id)
-        curated.write(next_curated, batch_id)
+        curated.write(next_curated.select(*MOVIES_COLUMNS), batch_id)
+        point_table(spark, jobs.CURATED_TABLE, curated.path(batch_id))
 
     _run(read_feed(spark, folder, max_files_per_trigger=max_files_per_trigger), handle, f"{root}/checkpoint")
     latest = curated.latest()
     if latest is None:
-        return jobs.curated_rows(spark, folder)
-    return save_table(spark.read.parquet(latest).select(*MOVIES_COLUMNS), jobs.CURATED_TABLE)
+        return save_table(jobs.curated_rows(spark, folder), jobs.CURATED_TABLE)
+    return point_table(spark, jobs.CURATED_TABLE, latest)

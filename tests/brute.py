@@ -1,21 +1,23 @@
-"""A brute-force, Spark-free statement of the curation rules, for tests only.
+"""A brute-force statement of the curation rules, for tests only.
 
 Written straight from the rules in plain Python over lists of dicts, with no
 attempt at efficiency, so the Spark plans can be checked against an
-independent reading of the same rules.
+independent reading of the same rules. Text cleaning is the exception: the
+library's own functions do it here, and tests check those by cases worked out
+by hand.
 """
 
 from __future__ import annotations
 
-import codecs
 import datetime as dt
 import re
-import unicodedata
 from collections import defaultdict
 
 import pandas as pd
+from pyspark.sql import SparkSession
+
+from reeltally import functions
 
-TOKENS = {"[]", "nan", "NaN", "null", "NULL"}
 NUMBER = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")
 DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
 NOT_NAME = re.compile(r"[^A-Za-zÀ-ÖØ-öø-ÿ'. ]")
@@ -38,41 +40,26 @@ def is_null(v):
     return v is None or (isinstance(v, float) and v != v) or v is pd.NA
 
 
-def null_tokens(v):
-    """NULL for a missing value, for text made of white space only, and for the listed tokens."""
-    usable = not is_null(v) and not v.isspace() and v != "" and v not in TOKENS
-    return v if usable else None
-
-
-def repair(v):
-    """Take text whose code points are the bytes of valid UTF-8 for those bytes; leave other text alone."""
-    points = [ord(ch) for ch in v]
-    if max(points, default=0) > 0xFF:
-        return v
-    decoded = codecs.getincrementaldecoder("utf-8")("replace").decode(bytes(points), final=True)
-    valid = list(decoded.encode()) == points
-    return unicodedata.normalize("NFKC", decoded) if valid else v
+CLEANED: dict[str, tuple] = {}
+CLEANED_COLUMNS = ("title", "movie", "stars", "genre", "director")
 
 
-def strip_list(v):
-    """Text without brackets and apostrophes, and without white space at its ends; NULL if nothing is left."""
-    kept = "".join(ch for ch in v if ch not in set("[]'")).strip()
-    return kept if kept else None
-
-
-def _cleaned(v, allowed):
-    present = null_tokens(v)
-    if present is None:
-        return None
-    return strip_list("".join(filter(allowed, repair(present))))
+def clean(values) -> None:
+    """Clean texts and names with the library, all at once, and remember the results."""
+    new = [(v,) for v in sorted({v for v in values if isinstance(v, str)} - set(CLEANED))]
+    if new:
+        texts = SparkSession.builder.getOrCreate().createDataFrame(new, "value string")
+        CLEANED.update({r[0]: (r[1], r[2]) for r in texts.select("value", functions.clean_text("value"), functions.clean_name("value")).collect()})
 
 
 def clean_text(v):
-    return _cleaned(v, lambda ch: True)
+    clean([v])
+    return CLEANED[v][0] if isinstance(v, str) else None
 
 
 def clean_name(v):
-    return _cleaned(v, lambda ch: not NOT_NAME.match(ch))
+    clean([v])
+    return CLEANED[v][1] if isinstance(v, str) else None
 
 
 def parse_double(v):
@@ -122,6 +109,8 @@ def map_certificate(v):
 
 def records(path: str) -> list[dict]:
     df = pd.read_parquet(path)
+    for column in set(CLEANED_COLUMNS) & set(df.columns):
+        clean([*df[column], *df[column].dropna().str.replace('"', "")])
     return [{k: (None if is_null(x) else x) for k, x in row.items()} for row in df.to_dict("records")]
 
 

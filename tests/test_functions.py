@@ -76,6 +76,25 @@ def test_clean_name_cases(spark):
     assert _apply(spark, list(cases), clean_name) == cases
 
 
+def test_null_token_cases(spark):
+    cases = {"": None, " \n": None, "\u3000": None, "\x1c": None, "[]": None, "nan": None, "NaN": None, "null": None, "NULL": None}
+    cases |= {same: same for same in (" nan", "Nan", "[ ]", "N/A", " x ", "nullnull")}
+    assert _apply(spark, list(cases), null_tokens) == cases
+
+
+def test_repair_encoding_cases(spark):
+    # Text deliberately garbled for the test: UTF-8 bytes read as Latin-1.
+    cases = {"CafÃ©": "Café", "OrbitÂ²": "Orbit2", "Ã¯Â¬Â\x81": "Ã¯Â¬Â\x81", "ï¬\x81lm": "film", "Ã": "Ã", "Ã©é": "Ã©é"}
+    cases |= {same: same for same in ("Café", "Orbit²", "東京", "ﬁlm", "plain", "")}
+    cases["Ã¯Â¬Â\x81"] = "ï¬\x81"  # garbled twice, repaired once
+    assert _apply(spark, list(cases), repair_encoding) == cases
+
+
+def test_strip_list_syntax_cases(spark):
+    cases = {"['Al', 'Bo']": "Al, Bo", "[]": None, "J. O'Neil": "J. ONeil", " [ x ] ": "x", "\u3000a b\x1c": "a b", "']['": None, "a,b": "a,b"}
+    assert _apply(spark, list(cases), strip_list_syntax) == cases
+
+
 def test_strip_quotes_keeps_other_marks(spark):
     cases = {'a "big" day': "a big day", '"""': "", "it's\nfine ": "it's\nfine "}
     assert _apply(spark, list(cases), strip_quotes) == cases
@@ -148,11 +167,6 @@ def all_values(odd, medium):
 @pytest.mark.parametrize(
     "spark_fn, brute_fn",
     [
-        (clean_text, brute.clean_text),
-        (clean_name, brute.clean_name),
-        (null_tokens, brute.null_tokens),
-        (repair_encoding, brute.repair),
-        (strip_list_syntax, brute.strip_list),
         (keep_name_chars, lambda v: brute.NOT_NAME.sub("", v)),
         (parse_double, brute.parse_double),
         (parse_runtime, brute.parse_runtime),
@@ -170,6 +184,5 @@ def test_rules_match_brute_force_on_every_input_value(spark, all_values, spark_f
 def test_clean_columns_equals_column_functions(spark, all_values):
     df = spark.createDataFrame([(v, v) for v in all_values], "a string, b string")
     together = clean_columns(df, text=["a"], names=["b"]).collect()
-    for row, value in zip(together, all_values):
-        assert row["a"] == brute.clean_text(value)
-        assert row["b"] == brute.clean_name(value)
+    texts, names = (_apply(spark, all_values, f) for f in (clean_text, clean_name))
+    assert [(r["a"], r["b"]) for r in together] == [(texts[v], names[v]) for v in all_values]

@@ -84,6 +84,43 @@ def test_stream_latest_with_restart(spark, feed_folder, odd):
     assert_same_bag(again, expected, MERGED_COLUMNS)
 
 
+def test_stream_tables_are_current_after_every_batch(spark, feed_folder, monkeypatch):
+    folder, chunks = feed_folder
+    _land(folder, chunks, range(4))
+    seen = []
+    point = refresh_stream.point_table
+
+    def watched(session, name, location, *rest):
+        table = point(session, name, location, *rest)
+        seen.append((name, table.select("id").distinct().count() if name == refresh_stream.LATEST_TABLE else 0))
+        return table
+
+    monkeypatch.setattr(refresh_stream, "point_table", watched)
+    refresh_stream.stream_catalog_latest_job(spark, folder, max_files_per_trigger=1)
+    ids = [pd.concat(chunks[: k + 1]).id.nunique() for k in range(4)]
+    assert [count for _, count in seen] == [*ids, ids[-1]]
+
+
+@pytest.mark.parametrize("order", [[0, 1, 2, 3], [3, 1, 0, 2]])
+def test_stream_status_changes_in_any_order_with_restart(spark, feed_folder, odd, order):
+    folder, chunks = feed_folder
+    chunks = [chunks[i] for i in order]
+    _land(folder, chunks, [0, 1])
+    refresh_stream.stream_refresh_counts_by_status_change_job(spark, folder, max_files_per_trigger=1)
+    _land(folder, [*chunks[:2], pd.concat([chunks[2], chunks[0]]), chunks[3]], [2, 3])  # with repeated rows
+    actual = refresh_stream.stream_refresh_counts_by_status_change_job(spark, folder, max_files_per_trigger=1)
+    base = {r["id"]: [(pd.Timestamp.min, r["status"])] for r in brute.records(f"{odd}/film_catalog.parquet")}
+    versions = defaultdict(set)
+    for r in _feed_records(odd):
+        versions[r["id"]].add((r["snapshot_ts"], r["status"]))
+    expected = []
+    for film, found in versions.items():
+        statuses = [status for _, status in base.get(film, []) + sorted(found, key=lambda v: v[0])]
+        expected.append({"id": film, "status_changes": sum(a != b for a, b in zip(statuses, statuses[1:]))})
+    assert_same_bag(actual.collect(), expected, ["id", "status_changes"])
+    assert spark.table(refresh_stream.STATUS_TABLE).count() == len(expected)
+
+
 def test_stream_counts_by_day_with_restart(spark, feed_folder, odd):
     folder, chunks = feed_folder
     _land(folder, chunks, [0, 1, 2])
@@ -124,6 +161,9 @@ def test_stream_curated_equals_incremental(spark, feed_folder, odd):
     merged = [{k: v for k, v in r.items() if k != "snapshot_ts"} for r in merged]
     expected = brute.curate_records(merged, brute.records(f"{odd}/film_credits.parquet"), brute.records(f"{odd}/cpi_monthly.parquet"))
     assert_same_bag(actual, expected, list(MOVIES_COLUMNS))
+    # Replaced credits start the stream afresh.
+    pd.read_parquet(os.path.join(folder, "film_credits.parquet")).head(0).to_parquet(os.path.join(folder, "film_credits.parquet"))
+    assert refresh_stream.stream_curated_movies_job(spark, folder).count() == 0
 
 
 def test_stream_quarantine_passes_the_rest_to_the_merge(spark, feed_folder, odd):
