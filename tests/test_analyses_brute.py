@@ -245,3 +245,36 @@ def test_certificate_mix_by_year(spark, medium, rows):
     ]
     actual = jobs.certificate_mix_by_year_job(spark, medium).collect()
     assert_same_bag(actual, expected, ["release_year", "certificate", "films", "share"])
+
+
+def test_adjusted_revenue_by_director(spark, medium, rows):
+    totals = defaultdict(float)
+    for r in rows:
+        totals[r["director"]] += r["revenue_adjusted_cpi"]
+    expected = sorted(totals.items(), key=lambda t: (-t[1], t[0]))[:20]
+    found = jobs.bar_adjusted_revenue_by_director_job(spark, medium).collect()
+    assert [r.director for r in found] == [director for director, _ in expected]
+    assert np.allclose([r.total_revenue_adjusted for r in found], [total for _, total in expected])
+
+
+def test_adjusted_executive_summary(spark, medium, rows):
+    groups = defaultdict(list)
+    for r in rows:
+        year = _year(r["release_date"])
+        for level, key in enumerate([(year, r["genres"]), (year, None), (None, None)]):
+            groups[level, key].append(r)
+    mean = lambda values: None if _sum(values) is None else _sum(values) / sum(v is not None for v in values)
+    expected = []
+    for (_, (year, genres)), films in groups.items():
+        revenue, budget, rating = ([r[c] for r in films] for c in ("revenue_adjusted_cpi", "budget_adjusted_cpi", "rating"))
+        row = {"year": year, "genres": genres, "movie_count": len(films), "total_revenue": _sum(revenue), "avg_movie_revenue": mean(revenue)}
+        expected.append(row | {"total_budget": _sum(budget), "avg_budget": mean(budget), "avg_movie_rating": mean(rating)})
+    found = jobs.measures_executive_summary_adjusted_job(spark, medium).collect()
+    assert_same_bag(found, expected, list(expected[0]))
+
+
+def test_release_window(spark, medium, rows):
+    inside = [r for r in rows if 2008 <= r["release_date"].year <= 2023]
+    assert 0 < len(inside) < len(rows)
+    found = jobs.release_window_job(spark, medium)
+    assert_same_bag(found.collect(), inside, found.columns)
