@@ -11,7 +11,7 @@ copies, so groups are settled in steps that miss no link of a bucket:
 equal sets are one document from the start; every document of a bucket is
 compared with the bucket's most central one; and only where a bucket then still
 holds several groups are the documents outside its largest group compared
-with the others that share one of their rarest shingles, as similar sets must.
+with the others, by sketches first and then, where those are close, in full.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm.storage import key_columns, written
@@ -32,8 +32,11 @@ MIN_SIMILARITY_PERCENT = 80
 BANDS = 40
 ROWS = 5  # two sets with similarity 0.8 share none of the bands in about 1 of 8 million cases
 CHUNK = 1024
-SKETCH_BITS = 1024  # one bit of as many coordinates; of two sets with similarity 0.8, a tenth of the bits differ
-MAX_DIFFERENT = 154  # more differ in about 1 of 10 million such cases
+# One bit of as many signature coordinates. Of two sets with similarity 0.8 a tenth of the bits
+# differ, and more than the second number in about 1 of 10 million cases. The short sketch rules
+# out most pairs at a quarter of the cost; the long one tells 0.8 from 0.74.
+SHORT_SKETCH = (1024, 156)
+LONG_SKETCH = (4096, 513)
 
 
 def second_permutation(values: np.ndarray) -> np.ndarray:
@@ -93,7 +96,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in batches:
         sets = [np.array(s, np.int64).view(np.uint64) for s in part.column("shingles").to_numpy(zero_copy_only=False)]
-        bits = [np.packbits(signature(s, SKETCH_BITS).astype(np.uint8) & 1).view(np.int64) for s in sets]
+        bits = [np.packbits(signature(s, LONG_SKETCH[0]).astype(np.uint8) & 1).view(np.int64) for s in sets]
         yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(bits, pa.list_(pa.int64()))], names=["row", "sketch"])
 
 
@@ -121,45 +124,41 @@ def _labelled(rows: DataFrame, stars: DataFrame) -> DataFrame:
 
 
 def _unsettled(buckets: DataFrame) -> DataFrame:
-    """The rows of buckets that hold several groups: ``row``, ``group`` and ``outside``.
+    """The rows of buckets that hold several groups: ``bucket``, ``row``, ``group`` and ``outside``.
 
     ``buckets`` has ``bucket``, ``row`` and ``group``. ``outside`` tells
-    whether the row is outside the largest group of one of its buckets.
+    whether the row is outside the bucket's largest group.
     """
     sizes = buckets.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("n"))
     mixed = sizes.groupBy("bucket").agg(F.max_by("group", F.struct("n", "group")).alias("largest"), F.count(F.lit(1)).alias("groups"))
     mixed = written(mixed.where("groups > 1").select("bucket", "largest"), "mixed")
-    return buckets.join(mixed, "bucket").groupBy("row", "group").agg(F.max(F.col("group") != F.col("largest")).alias("outside"))
+    return buckets.join(mixed, "bucket").select("bucket", "row", "group", (F.col("group") != F.col("largest")).alias("outside"))
 
 
-def _candidates(unsettled: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of different groups that could be similar, with one row outside its bucket's largest group.
+def _candidates(unsettled: DataFrame, signatures: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs from different groups of a bucket that could be similar, with one row outside the bucket's largest group.
 
-    Sets similar enough must share one of their rarest shingles: if the
-    rarest fifth of a set and one more are all missing in the other, too
-    little is left to share. Copies with many changes each have rare
-    shingles of their own, so they meet few others. One bit of many signature
-    coordinates then tells clearly different sets without comparing them.
+    One bit of many signature coordinates tells most dissimilar sets apart
+    without comparing them. A pair counts in the first bucket that it shares.
     """
-    shingles = written(sets.select("row", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")), "exploded")
-    frequency = written(shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "frequency")
-    counted = F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle")
-    ordered = shingles.join(frequency, "shingle", "left").groupBy("row", "size").agg(F.sort_array(F.collect_list(counted)).alias("ordered"))
-    needed = F.floor(F.col("size") * (100 - MIN_SIMILARITY_PERCENT) / 100).cast("int") + 1
-    rarest = ordered.select("row", "size", F.explode(F.slice("ordered", 1, needed)).alias("s")).where("s.n > 1").select("row", "size", "s.shingle")
     sketches = written(sets.select("row", "shingles").mapInArrow(_sketches, "row long, sketch array<long>"), "sketches")
-    rarest = written(rarest.join(unsettled.join(sketches, "row"), "row"), "rarest")
-    others = rarest.where("outside").select("shingle", F.col("row").alias("other"), F.col("size").alias("other_size"), F.col("group").alias("other_group"), F.col("sketch").alias("other_sketch"))
+    rows = unsettled.join(signatures.select("row", "bands", F.col("n_shingles").alias("size")).join(sketches, "row"), "row")
+    rows = written(rows, "open")
+    others = rows.where("outside").select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("row", "group", "size", "bands", "sketch")))
     small, large = F.least("size", "other_size"), F.greatest("size", "other_size")
-    different = F.aggregate(
-        F.zip_with("sketch", "other_sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, n: total + n
-    )
-    alike = (100 * small >= MIN_SIMILARITY_PERCENT * large) & (different <= MAX_DIFFERENT)
+
+    def within(bits: int, most: int) -> Column:
+        start, other = (F.slice(c, 1, bits // 64) for c in ("sketch", "other_sketch"))
+        different = F.zip_with(start, other, lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+        return F.aggregate(different, F.lit(0), lambda total, n: total + n) <= most
+
+    apart = (F.col("group") != F.col("other_group")) & (~F.col("outside") | (F.col("row") < F.col("other_row")))
+    alike = (100 * small >= MIN_SIMILARITY_PERCENT * large) & within(*SHORT_SKETCH) & within(*LONG_SKETCH)
+    first_shared = F.col("bucket") == F.array_min(F.array_intersect("bands", "other_bands"))
     return (
-        rarest.join(others, "shingle")
-        .where((F.col("group") != F.col("other_group")) & alike)
-        .select(F.greatest("row", "other").alias("src"), F.least("row", "other").alias("dst"))
-        .distinct()
+        rows.join(others, "bucket")
+        .where(apart & alike & first_shared)
+        .select(F.greatest("row", "other_row").alias("src"), F.least("row", "other_row").alias("dst"))
     )
 
 
@@ -206,8 +205,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     stars = star_forest(_confirmed(pairs, _whole_sets(compared, signatures, texts)))
 
     unsettled = written(_unsettled(_labelled(shared.select("bucket", "row"), stars)), "unsettled")
-    sets = _whole_sets(unsettled.select("row"), signatures, texts)
-    open_pairs = written(_candidates(unsettled, sets).join(pairs, ["src", "dst"], "left_anti"), "pairs")
+    sets = _whole_sets(unsettled.select("row").distinct(), signatures, texts)
+    open_pairs = written(_candidates(unsettled, signatures, sets).join(pairs, ["src", "dst"], "left_anti"), "pairs")
     if not open_pairs.isEmpty():
         stars = star_forest(stars.unionByName(_confirmed(open_pairs, sets)))
 
