@@ -38,8 +38,9 @@ IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 TERM = r"\p{L}{3,}+"
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"  # whole phrases look like words
 DISCOUNT = 2 / 3  # of one shared text, which may be chance: the fewer there are, the less they show
-GENERALISE_FROM = 0.8
-REMOVE_FROM = 0.95
+# Bits of doubt about the entity that are left to a reader of the word.
+GENERALISE_UP_TO = 2.0
+REMOVE_UP_TO = 1.0
 
 
 def _digits(value: Column) -> Column:
@@ -116,11 +117,11 @@ def disclosing_terms(docs: DataFrame, marked: DataFrame) -> DataFrame:
     ``rest``, the text with blanks in place of the entities. Words count
     wherever they stand in these texts, and are marked at every place.
 
-    A word may share a single text with its entity. The shared documents are
-    discounted by the number of different texts, so that one text discloses
-    only if the word is rare in a corpus large enough to tell, and copies of
-    a text count as one. In scripts without spaces nearly every phrase is
-    unique, so there a phrase must share two.
+    A word discloses an entity if most documents with the word hold it, in a
+    corpus of any size. The shared documents are discounted by the number of
+    different texts, so that copies of a text count as one, and a single text
+    discloses only through words that stand nowhere else. In scripts without
+    spaces nearly every phrase is unique, so there a phrase must share two.
     """
     # Entities of the same documents share all counts, so one of them stands for all: a long list of addresses
     # in one document does not multiply its words.
@@ -140,16 +141,13 @@ def disclosing_terms(docs: DataFrame, marked: DataFrame) -> DataFrame:
         .withColumn("n_both", F.col("n_both") * (1 - DISCOUNT / F.col("n_texts")))
         .withColumn("term_hash", F.xxhash64("term"))
     )
-    total = F.lit(docs.count())
-    information = F.log2(total / F.col("n_entity"))
-    shared = F.log2(F.col("n_both") * total / (F.col("n_term") * F.col("n_entity")))
     flagged = (
         pairs.join(_term_counts(docs), "term_hash")
-        .withColumn("disclosure", F.when(information > 0, shared / information))
-        .where(F.col("disclosure") >= GENERALISE_FROM)
-        .select("entity", "term", "term_hash", "disclosure")
+        .withColumn("doubt", F.log2(F.col("n_term") / F.col("n_both")))
+        .where(F.col("doubt") <= GENERALISE_UP_TO)
+        .select("entity", "term", "term_hash", "doubt")
     )
-    removed = F.when(F.col("disclosure") >= REMOVE_FROM, F.col("term_hash"))
+    removed = F.when(F.col("doubt") <= REMOVE_UP_TO, F.col("term_hash"))
     found = (
         beside.join(flagged, ["entity", "term"])
         .groupBy("row")
