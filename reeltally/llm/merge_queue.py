@@ -5,15 +5,14 @@ merge wait in a heap by merge rank, then position. Each merge joins two
 symbols in place and queues the new neighbours; entries whose symbols have
 changed since are stale and skipped, so a word of n symbols takes O(n log n).
 
-Works for tokenizer files of one kind: text normalised to NFC and lower case,
-white space dropped, bytes as symbols, and a mark on the last symbol of each
-word.
+Works for tokenizer files of one kind: lower case, white space dropped, bytes
+as symbols, and a mark on the last symbol of each word. The tokenizer library
+normalises a text and cuts it into such symbols, so its Unicode tables apply.
 """
 
 from __future__ import annotations
 
 import json
-import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -22,21 +21,10 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from reeltally.llm.tokenizer_file import read_tokenizer
+from reeltally.llm.tokenizer_file import load, read_tokenizer
 from reeltally.llm.words import WordIds, slices
 
 
-def byte_symbols() -> list[str]:
-    """The printable character that stands for each byte in byte-level vocabularies.
-
-    Printable Latin-1 characters stand for themselves; the other bytes take
-    the characters from U+0100 on, in order.
-    """
-    own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    rest = iter(range(0x100, 0x200))
-    return [chr(b if b in own else next(rest)) for b in range(256)]
-
-
 class MergeQueueTokenizer:
     """Encoder and decoder built from the vocabulary and merges of a tokenizer file."""
 
@@ -50,15 +38,15 @@ class MergeQueueTokenizer:
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._special = special
         self._special_pattern = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
-        self._pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        symbols = byte_symbols()
-        self._inner = [vocab[s] for s in symbols]
-        self._last = [vocab[s + mark] for s in symbols]
+        library = load(json_text)
+        self._normalize, self._cut = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
+        self._inner = {s: i for s, i in vocab.items() if len(s) == 1}
+        self._last = {s: vocab[s + mark] for s in self._inner if s + mark in vocab}
         self._merges = {(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(model["merges"])}
         self._strings = {i: s for s, i in (vocab | special).items()}
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Ids of one pre-token."""
+    def merge(self, piece: str) -> list[int]:
+        """Ids of one pre-token, given as a character for each byte."""
         symbols = [self._inner[b] for b in piece[:-1]] + [self._last[piece[-1]]]
         merges, size = self._merges, len(symbols)
         before, after = list(range(-1, size - 1)), list(range(1, size + 1))
@@ -79,10 +67,7 @@ class MergeQueueTokenizer:
         return [s for s in symbols if s >= 0]
 
     def _encode_plain(self, text: str) -> list[int]:
-        if not text.isascii():
-            # Lower case goes character by character: a final sigma is no special case.
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        return [i for piece in self._pieces.findall(text.lower()) for i in self.merge(piece.encode())]
+        return [i for piece, _ in self._cut(self._normalize(text)) for i in self.merge(piece)]
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text; strings of special tokens in it become those tokens."""

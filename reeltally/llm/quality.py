@@ -241,9 +241,11 @@ def quality_report(docs: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, with all their columns unchanged.
 
-    Rows are told apart by a hash of all their columns, so repeated rows share a verdict.
+    Rows are told apart by a hash of their columns, so repeated rows share a verdict. Maps can't
+    be hashed and don't matter to it.
     """
-    key = [F.xxhash64(*docs.columns).alias("row_hash"), F.xxhash64("text").alias("text_hash")]
+    hashable = [f.name for f in docs.schema if "map<" not in f.dataType.simpleString()]
+    key = [F.xxhash64(*hashable).alias("row_hash"), F.xxhash64("text").alias("text_hash")]
     counts = written(with_counts(docs.select("lang", "source", "text", *key)).drop("text"), "counts")
     kept = with_verdict(counts, fit_groups(counts)).where("kept").select("row_hash", "text_hash").distinct()
     return docs.select(F.struct("*").alias("doc"), *key).join(kept, ["row_hash", "text_hash"], "left_semi").select("doc.*")

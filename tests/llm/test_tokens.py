@@ -37,6 +37,14 @@ def test_encoding_and_decoding(documents, tokenizer_dir):
         assert row.decoded == tokenizer.decode(ids, skip_special_tokens=False)
 
 
+def test_every_character_is_encoded_as_the_library_does(tokenizer_dir):
+    path = f"{tokenizer_dir}/word_bpe_49k.json"
+    points = [c for c in range(0x20000) if not 0xD800 <= c < 0xE000]
+    texts = [" ".join(f"a{chr(c)}" for c in points[k : k + 500]) for k in range(0, len(points), 500)]
+    tokenizer = merge_queue.tokenizer_of(merge_queue.read_tokenizer(path))
+    assert [tokenizer.encode(t) for t in texts] == _library(path, texts)[1]
+
+
 def test_token_counts(documents, tokenizer_dir):
     path = f"{tokenizer_dir}/byte_bpe_50k.json"
     _, expected = _library(path, _texts())
