@@ -38,6 +38,7 @@ class MergeQueueTokenizer:
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._special = special
         self._special_pattern = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
+        self._pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         library = load(json_text)
         self._normalize, self._cut = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         self._inner = {s: i for s, i in vocab.items() if len(s) == 1}
@@ -67,7 +68,11 @@ class MergeQueueTokenizer:
         return [s for s in symbols if s >= 0]
 
     def _encode_plain(self, text: str) -> list[int]:
-        return [i for piece, _ in self._cut(self._normalize(text)) for i in self.merge(piece)]
+        if text.isascii() and text.isprintable():  # its characters are their own symbols: no need for the slower calls
+            pieces = self._pieces.findall(text.lower())
+        else:
+            pieces = [piece for piece, _ in self._cut(self._normalize(text))]
+        return [i for piece in pieces for i in self.merge(piece)]
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text; strings of special tokens in it become those tokens."""
