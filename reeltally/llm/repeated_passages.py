@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.storage import written
+from reeltally.llm.storage import discard, written
 from reeltally.llm.words import chain, mix, plain_text, ranges, slices, split_words, word_hashes
 
 WINDOW = 20
@@ -207,17 +207,20 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         "marks",
     )
     # Of texts with the same words only the first is searched: the others start later throughout.
-    firsts = marked.groupBy("digest").agg(F.min(F.struct("doc_id", "doc"))["doc"].alias("first"))
-    firsts = written(firsts, "firsts")
+    firsts = written(marked.groupBy("digest").agg(F.min(F.struct("doc_id", "doc"))["doc"].alias("first")), "firsts")
     searched = marked.join(firsts.select(F.col("first").alias("doc")), "doc").select("doc", "once", "again")
     marks = written(
         searched.select("doc", F.explode("once").alias("mark"), F.lit(1).alias("n"))
         .unionByName(searched.select("doc", F.explode("again").alias("mark"), F.lit(2).alias("n"))),
         "texts",
     )
+    sizes = written(marked.select("doc_id", "doc", "n_words", "digest").join(firsts, "digest"), "sizes")
+    discard(marked, firsts)
     shared = written(marks.groupBy("mark").agg(F.sum("n").alias("n")).where("n > 1").select("mark"), "shared")
-    wanted = marks.join(shared, "mark").groupBy("doc").agg(F.collect_set("mark").alias("marks"))
+    wanted = written(marks.join(shared, "mark").groupBy("doc").agg(F.collect_set("mark").alias("marks")), "wanted")
+    discard(marks, shared)
     work = written(texts.join(wanted, "doc"), "work")
+    discard(wanted)
 
     runs = written(
         work.mapInArrow(_find_runs, f"mark long, run long, doc_id {id_type}, doc long, start int, length int, periodic boolean"), "runs"
@@ -235,24 +238,24 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         _hash_windows, f"window long, doc_id {id_type}, doc long, start int"
     )
     windows = written(windows, "windows")
-    repeated = written(windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window"), "repeated")
-    windows = written(windows.join(repeated, "window"), "repeats")
-    earliest = written(windows.groupBy("window").agg(F.min(place).alias("earliest")), "earliest")
+    discard(mixed)
+    earliest = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("earliest"))
+    earliest = written(earliest.where("n > 1").select("window", "earliest"), "earliest")
     later = windows.join(earliest, "window").where(place > F.col("earliest"))
     single = later.select("doc", F.struct("start", F.lit(1).alias("length")).alias("run"))
-    gone = whole_runs.unionByName(single).groupBy("doc").agg(F.collect_list("run").alias("runs"))
+    gone = written(whole_runs.unionByName(single).groupBy("doc").agg(F.collect_list("run").alias("runs")), "gone")
+    discard(runs, first_runs, windows, earliest)
     cut = work.select("doc", "text").join(gone, "doc").mapInArrow(
         _remove, "doc long, removed array<struct<start:int,stop:int>>, kept string"
     )
-    cut = written(cut.select("doc", "removed", F.sha2("kept", 256).alias("kept_sha256")), "cut").dropDuplicates(["doc"])
+    cut = written(cut.select("doc", "removed", F.sha2("kept", 256).alias("kept_sha256")), "cut")
+    discard(work, gone)
 
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("n_words").cast("int").alias("stop")))
     is_copy = (F.col("doc") != F.col("first")) & (F.col("n_words") >= WINDOW)
     none = F.array().cast("array<struct<start:int,stop:int>>")
     return (
-        marked.drop("once", "again")
-        .join(firsts, "digest")
-        .join(cut, "doc", "left")
+        sizes.join(cut.dropDuplicates(["doc"]), "doc", "left")
         .select(
             "doc_id",
             "n_words",

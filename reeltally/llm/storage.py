@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from functools import lru_cache
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,11 @@ from pyspark.sql import functions as F
 
 import reeltally
 
+# Removes a query's shuffle files when it ends, not only when the driver next collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """An unused folder under ``spark.checkpoint.dir``, which all executors share.
@@ -34,9 +40,25 @@ def written(table: DataFrame, name: str) -> DataFrame:
     This cuts the lineage: a lost executor costs its running tasks, not the
     work before them, and values such as row numbers stay what they were.
     """
-    folder = new_folder(table.sparkSession, name)
-    table.write.parquet(folder)
-    return table.sparkSession.read.schema(table.schema).parquet(folder)
+    spark = table.sparkSession
+    folder = new_folder(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        table.write.parquet(folder)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    result = spark.read.schema(table.schema).parquet(folder)
+    _folders[result] = folder
+    return result
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``written`` returned, once nothing that is still to run reads them."""
+    for table in tables:
+        spark = table.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def key_columns() -> list[Column]:
