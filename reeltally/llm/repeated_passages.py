@@ -10,7 +10,7 @@ equal symbols and then pairs of neighbours get a name made from what they
 stand for, so equal word sequences get equal names in every document, but for
 symbols at their edges. For each symbol the rounds track which words decided
 it. A window owns the symbols decided by its words alone, and equal windows
-own the same ones; the least and the greatest name together are the window's
+own the same ones; the least name of three neighbours together is the window's
 mark. Only windows whose mark occurs elsewhere are then compared: first whole
 runs of neighbouring windows with one mark, which settles copied passages at a
 row for each run, and then the single windows of what is left, by a hash of
@@ -32,6 +32,7 @@ from reeltally.llm.words import chain, mix, plain_text, ranges, slices, split_wo
 
 WINDOW = 20
 ROUNDS = 2
+GROUP = 3  # neighbouring symbols that make a mark
 
 Symbols = tuple[np.ndarray, np.ndarray, np.ndarray]  # names, and the first and past-the-last word that decided each
 
@@ -75,11 +76,14 @@ def window_marks(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
     at = places[starts]
     low = np.cumsum(np.bincount(first, minlength=size + 1))[at - 1]
     high = np.cumsum(np.bincount(last, minlength=size + 1))[at + WINDOW]
-    owned = low < high
-    edges = np.stack([np.where(owned, low, 0), np.where(owned, high, 1)], axis=1).ravel()
-    names = np.append(names, names[-1:])
-    least, greatest = (best.reduceat(names, edges)[::2] for best in (np.minimum, np.maximum))
-    return starts, np.where(owned, mix(least * np.uint64(3) + greatest), hashes), hashes
+    marks = hashes.copy()
+    for size, some in ((GROUP, high - low >= GROUP), (1, (low < high) & (high - low < GROUP))):
+        together = chain(names, size)
+        together = np.append(together, together[-1:])
+        edges = np.stack([low[some], high[some] - size + 1], axis=1).ravel()
+        if len(edges):
+            marks[some] = np.minimum.reduceat(together, edges)[::2]
+    return starts, marks, hashes
 
 
 def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
