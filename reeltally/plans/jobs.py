@@ -8,6 +8,8 @@ was written, read back. Everything else stays lazy until the caller acts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,14 +39,17 @@ from reeltally.plans.curation import (
     widen_measures,
 )
 from reeltally.plans.materialize import materialized
+from reeltally.plans.profile import profile_columns
 from reeltally.schemas import MOVIES_COLUMNS, UNUSED_COLUMNS
 from reeltally.sources.raw import (
     CATALOG_TABLE,
     CREDITS_TABLE,
     INDEX_TABLE,
+    REFRESH_TABLE,
     load_catalog,
     load_credits,
     load_index,
+    load_refresh,
     table_path,
 )
 from reeltally.sources.tables import save_table
@@ -322,6 +327,13 @@ def misspelled_title_links_job(spark: SparkSession, folder: str) -> DataFrame:
     return misspelled_title_links(*_unlinked_films_and_records(spark, folder))
 
 
+def profile_raw_inputs_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, NULLs, distinct and usual values of every column of the four raw inputs."""
+    inputs = {CATALOG_TABLE: load_catalog, CREDITS_TABLE: load_credits, INDEX_TABLE: load_index, REFRESH_TABLE: load_refresh}
+    profiles = [profile_columns(load(spark, folder), name) for name, load in inputs.items()]
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def ambiguous_title_links_job(spark: SparkSession, folder: str) -> DataFrame:
     """Link keys shared by several films or several credits records."""
     records = cred.link_ready(cred.dedupe_credits(prepared_credits(spark, folder)))
