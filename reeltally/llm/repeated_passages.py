@@ -86,6 +86,11 @@ def window_marks(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
     return starts, marks, hashes
 
 
+def _heads(marks: np.ndarray) -> np.ndarray:
+    """Where each run of equal neighbours starts."""
+    return np.flatnonzero(np.append(True, marks[1:] != marks[:-1])[: len(marks)])
+
+
 def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Marks of every text's windows, apart for windows that the text itself repeats, and a digest of its words."""
     for part in slices(batches, "text"):
@@ -94,10 +99,12 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = np.searchsorted(starts, bounds)
         once, again = [], []
         for a, b in zip(cuts[:-1], cuts[1:]):
-            _, place, times = np.unique(hashes[a:b], return_inverse=True, return_counts=True)
-            repeats = np.unique(marks[a:b][times[place] > 1])
+            own, repeats = marks[a:b], marks[:0]
+            if len(np.unique(hashes[a:b])) < b - a:
+                _, place, times = np.unique(hashes[a:b], return_inverse=True, return_counts=True)
+                repeats = np.unique(own[times[place] > 1])
             again.append(repeats.view(np.int64))
-            once.append(np.setdiff1d(marks[a:b], repeats).view(np.int64))
+            once.append(np.setdiff1d(own[_heads(own)], repeats).view(np.int64))
         texts = plain_text(part.column("text")).to_pylist()
         yield pa.RecordBatch.from_arrays(
             [
@@ -123,10 +130,11 @@ def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts, marks, hashes = window_marks(word_hashes(words)[codes], bounds)
         cuts = np.searchsorted(starts, bounds)
         shared = part.column("marks")
-        found = [
-            a + np.flatnonzero(np.isin(marks[a:b], shared[k].values.to_numpy().view(np.uint64)))
-            for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))
-        ]
+        found = []
+        for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+            heads = _heads(marks[a:b])
+            inside = np.isin(marks[a:b][heads], shared[k].values.to_numpy().view(np.uint64))
+            found.append(a + np.flatnonzero(np.repeat(inside, np.diff(np.append(heads, b - a)))))
         rows = np.repeat(np.arange(len(part)), [len(f) for f in found])
         chosen = np.concatenate(found).astype(np.int64)
         if not len(chosen):
