@@ -6,6 +6,8 @@ import datetime as dt
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from reeltally.operators import history, proposals
 from reeltally.plans import analytics, jobs, outputs
 from reeltally.schemas import CATALOG_COLUMNS
@@ -132,6 +134,14 @@ def test_misspelled_title_links(spark):
     assert sorted(map(tuple, found)) == sorted(expected) and len(expected) > 3
 
 
+def test_titles_that_share_a_word_are_not_compared(spark):
+    title = "last thief of villages"
+    others = ["last thief of vilages", "lost thief of villages", "brave hunter of villages", "last voyage and summer"]
+    pairs = spark.createDataFrame([(title, other) for other in others], "title string, other string")
+    shared = F.arrays_overlap(proposals._title_keys(F.col("title"), with_errors=False), proposals._title_keys(F.col("other"), with_errors=True))
+    assert {r.other for r in pairs.where(shared).collect()} == set(others[:2])
+
+
 def _versions(folder):
     """Each film's versions in order, without those that change nothing."""
     newest = defaultdict(dict)
